@@ -70,12 +70,12 @@ def _code(k: str = "CodigoNacional") -> str:
     )
 
 
-def features_cte(feed: str = "lecturas") -> str:
+def features_cte(feed: str = "lecturas", keys=None) -> str:
     """Distinct features of successful polls of one feed, with their raw key values and types."""
     kv = ",\n    ".join(
         f"CASE WHEN props_ok THEN json_type(properties, '$.{k}') END AS t_{k},\n"
         f"    CASE WHEN props_ok THEN json_extract_string(properties, '$.{k}') END AS s_{k}"
-        for k in READING_KEYS
+        for k in (READING_KEYS if keys is None else keys)
     )
     return f"""feats AS (
   SELECT poll_name, feature_pos, any_value(coordinates) AS coordinates, any_value(properties) AS properties

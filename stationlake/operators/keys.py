@@ -160,3 +160,9 @@ def resolve_slots(accepted: DataFrame, momentos: DataFrame, max_momento: int) ->
         .select("fk_fecha", "momento", F.coalesce("stored_id", "new_id").alias("fk_momento"))
     )
     return slot_map, new_slots
+
+
+def slot_map_of(momentos: DataFrame, new_slots: DataFrame) -> DataFrame:
+    """Every (fk_fecha, momento) pair with the slot id it resolves to: stored pairs, then new ones."""
+    stored = stored_slots(momentos).select("fk_fecha", "momento", F.col("stored_id").alias("fk_momento"))
+    return stored.unionByName(new_slots.select("fk_fecha", "momento", F.col("id_momento").alias("fk_momento")))

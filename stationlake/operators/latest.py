@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# "Latest" reading order: highest day id, then highest slot id, a NULL key
-# ranking above every value (descending order puts NULL first), then
-# highest id.
-LATEST_ORDER = [
-    F.desc_nulls_first("fk_fecha"),
-    F.desc_nulls_first("fk_momento"),
-    F.desc("id"),
-]
+
+def latest_order() -> list:
+    """The order that makes a reading the latest.
+
+    Highest day id, then highest slot id, a NULL key ranking above every
+    value (descending order puts NULL first), then highest id.
+    """
+    return [F.desc_nulls_first("fk_fecha"), F.desc_nulls_first("fk_momento"), F.desc("id")]
 
 
 def top1(df: DataFrame, partition_cols, order) -> DataFrame:
@@ -31,7 +31,7 @@ def latest_per_station(family: DataFrame, value_cols) -> DataFrame:
     f = family.where(F.col("fk_estacion").isNotNull()).select(
         "fk_estacion", "fk_fecha", "fk_momento", "id", *value_cols
     )
-    return top1(f, ["fk_estacion"], LATEST_ORDER).select("fk_estacion", "id", *value_cols)
+    return top1(f, ["fk_estacion"], latest_order()).select("fk_estacion", "id", *value_cols)
 
 
 def owned_slots(momentos: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import audit
-from ..session import checkpoint_dir, prepare
+from ..session import materialize, prepare
 from ..sources import store
 
 
@@ -48,14 +48,13 @@ def delete_stations(spark: SparkSession, store_root: str, requested: DataFrame)
     rewrite overwrites the files they were read from. Returns the report.
     """
     prepare(spark)
-    checkpoint_dir(spark)
     t = store.read_store(spark, store_root, ["estacion", "momentos", "vientos", "humedad", "temperatura"])
     report, stations_left, slots_left = audit.delete_plan(
         t["estacion"], t["momentos"], [t["vientos"], t["humedad"], t["temperatura"]], requested
     )
-    report = report.checkpoint(eager=True)
-    stations_left = stations_left.checkpoint(eager=True)
-    slots_left = slots_left.checkpoint(eager=True)
+    report = materialize(report, "delete-report")
+    stations_left = materialize(stations_left, "stations")
+    slots_left = materialize(slots_left, "slots")
     stations_left.write.mode("overwrite").parquet(store.table_path(store_root, "estacion"))
     slots_left.write.mode("overwrite").parquet(store.table_path(store_root, "momentos"))
     return report

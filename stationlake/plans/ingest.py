@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.time import utc_date
 from ..operators import keys, readings
-from ..session import checkpoint_dir, prepare
+from ..session import checkpoint_dir, materialize, prepare
 from ..sources import feed, store
 
 REJECTS_TABLE = "rejects"
@@ -46,11 +46,8 @@ class IngestPlan:
     rejects: DataFrame  # poll_name, feature_pos, fetched_at, reason, raw
 
 
-def _materialize(df: DataFrame, on: bool) -> DataFrame:
-    if not on:
-        return df
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _materialize(df: DataFrame, on: bool, label: str) -> DataFrame:
+    return materialize(df, label) if on else df
 
 
 def plan_ingest(
@@ -82,22 +79,22 @@ def plan_ingest(
     poll_days = keys.resolve_days(
         reading_polls, fecha, max_fecha, order_col=None if arrival == "fetched_at" else arrival
     )
-    poll_days = _materialize(poll_days, materialize)
 
     feats = feed.reading_features(polls, features)
     parsed = readings.parse_readings(feats, keep_zero=keep_zero, local_tz=local_tz)
     validated = readings.drop_helpers(readings.validate(readings.lookup_stations(parsed, estacion)))
-    validated = _materialize(validated, materialize)
+    validated = _materialize(validated, materialize, "features")
 
     accepted = validated.where(F.col("reason").isNull()).join(
         poll_days.select("poll_name", F.col("id_fecha").alias("fk_fecha")), "poll_name", "inner"
     )
     numbered = keys.sequence(accepted, order_cols=[arrival, "poll_name"], pos_col="feature_pos")
-    numbered = _materialize(numbered, materialize)
+    numbered = _materialize(numbered, materialize, "accepted")
 
+    # Left lazy on purpose: evaluated again after the slot append, the stored
+    # slots carry the same ids and the new-slot set comes out empty, so the
+    # mapping the readings get is the same either way.
     slot_map, new_slots = keys.resolve_slots(numbered, momentos, max_momento)
-    slot_map = _materialize(slot_map, materialize)
-    new_slots = _materialize(new_slots, materialize)
 
     rows = numbered.join(slot_map, ["fk_fecha", "momento"], "inner").withColumn(
         "id", (F.col("seq") + F.lit(max_reading_id)).cast("long")
@@ -201,22 +198,22 @@ def read_rejects(spark: SparkSession, store_root: str) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     """New reading rows the whole landed feed adds on top of the stored tables."""
-    return plan_from_store(spark, root, root, materialize=False).readings
+    return plan_from_store(spark, root, root, materialize=True).readings
 
 
 def ingest_readings_keep_zero(spark: SparkSession, root: str) -> DataFrame:
     """The same ingest, keeping measured zeros instead of nulling them."""
-    return plan_from_store(spark, root, root, keep_zero=True, materialize=False).readings
+    return plan_from_store(spark, root, root, keep_zero=True, materialize=True).readings
 
 
 def day_get_or_create(spark: SparkSession, root: str) -> DataFrame:
     """The day id every reading poll is filed under, and whether it is new."""
-    return plan_from_store(spark, root, root, materialize=False).poll_days
+    return plan_from_store(spark, root, root, materialize=True).poll_days
 
 
 def slot_first_writer(spark: SparkSession, root: str) -> DataFrame:
     """Per (day, time of day) in the feed: the first accepted feature, the slot's owner."""
-    n = plan_from_store(spark, root, root, materialize=False).numbered
+    n = plan_from_store(spark, root, root, materialize=True).numbered
     first = F.min_by(F.struct("poll_name", "feature_pos", "fk_estacion"), "seq")
     return n.groupBy("fk_fecha", "momento").agg(first.alias("w")).select(
         "fk_fecha", "momento", "w.poll_name", "w.feature_pos", "w.fk_estacion"
@@ -225,12 +222,12 @@ def slot_first_writer(spark: SparkSession, root: str) -> DataFrame:
 
 def slot_get_or_create(spark: SparkSession, root: str) -> DataFrame:
     """The slots the feed needs that the store lacks, with their new ids and owners."""
-    return plan_from_store(spark, root, root, materialize=False).new_slots
+    return plan_from_store(spark, root, root, materialize=True).new_slots
 
 
 def slot_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each accepted reading feature's slot id."""
-    p = plan_from_store(spark, root, root, materialize=False)
+    p = plan_from_store(spark, root, root, materialize=True)
     return p.numbered.join(p.slot_map, ["fk_fecha", "momento"], "inner").select(
         "poll_name", "feature_pos", "fk_fecha", "momento", "fk_momento"
     )
@@ -261,7 +258,7 @@ def late_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def families_with_feed(spark: SparkSession, root: str, keep_zero: bool = False) -> dict[str, DataFrame]:
     """The three stored families with the rows an ingest of the whole feed would add."""
-    plan = plan_from_store(spark, root, root, keep_zero=keep_zero, materialize=False)
+    plan = plan_from_store(spark, root, root, keep_zero=keep_zero, materialize=True)
     out = {}
     for name in store.FACT_TABLES:
         out[name] = store.read_table(spark, root, name).unionByName(family_rows(plan.readings, name))
@@ -291,11 +288,10 @@ def append_new_days(spark: SparkSession, feed_root: str, store_root: str) -> Dat
     appended.
     """
     prepare(spark)
-    checkpoint_dir(spark)
     fecha = store.read_table(spark, store_root, "fecha")
     polls = feed.polls_of(feed.read_polls(spark, feed_root), feed.READING_FEED)
     days = keys.resolve_days(polls, fecha, store.max_id(fecha, "id_fecha"))
-    new = keys.new_day_rows(days).checkpoint(eager=True)
+    new = materialize(keys.new_day_rows(days), "days")
     store.append_rows(new, store_root, "fecha")
     return new
 

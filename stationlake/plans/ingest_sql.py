@@ -205,3 +205,31 @@ FROM validated
 WHERE reason IS NULL
   AND CAST(timezone('UTC', observed_at) AS DATE) <> CAST(timezone('UTC', fetched_at) AS DATE)"""
 )
+
+
+def _with_feed_families(arrival: str) -> str:
+    return (
+        ingest_cte(arrival=arrival)
+        + """,
+vientos_all AS (
+  SELECT id, fk_momento, fk_fecha, fk_estacion, direccion_del_viento, intensidad_del_viento FROM vientos
+  UNION ALL SELECT id, fk_momento, fk_fecha, fk_estacion, direccion_del_viento, intensidad_del_viento FROM readings),
+humedad_all AS (
+  SELECT id, fk_momento, fk_fecha, fk_estacion, humedad FROM humedad
+  UNION ALL SELECT id, fk_momento, fk_fecha, fk_estacion, humedad FROM readings),
+temperatura_all AS (
+  SELECT id, fk_momento, fk_fecha, fk_estacion, temperatura FROM temperatura
+  UNION ALL SELECT id, fk_momento, fk_fecha, fk_estacion, temperatura FROM readings)"""
+    )
+
+
+def _feed_current_conditions(arrival: str) -> str:
+    from .queries_sql import current_conditions_sql
+
+    return _with_feed_families(arrival) + current_conditions_sql("vientos_all", "humedad_all", "temperatura_all")
+
+
+# Current conditions over the stored families plus the rows an ingest of the whole feed adds.
+FEED_CURRENT_CONDITIONS_SQL = _feed_current_conditions("fetched_at")
+# The same with the feed taken in landing order, as the stream ingests it.
+STREAM_CURRENT_CONDITIONS_SQL = _feed_current_conditions("landed_at")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import coords as C
 from ..operators.keys import sequence
-from ..session import checkpoint_dir, prepare
+from ..session import materialize, prepare
 from ..sources import feed, store
 from .feed_queries import station_attributes
 
@@ -130,8 +130,7 @@ def commit_station_load(load: StationLoad, store_root: str) -> DataFrame:
     The planned rows are checkpointed first, so the appends do not re-read
     the tables they extend.
     """
-    checkpoint_dir(load.stations.sparkSession)
-    rows = load.stations.checkpoint(eager=True)
+    rows = materialize(load.stations, "stations")
     store.append_rows(
         rows.select(F.col("id_ubicacion_estacion"), "latitud", "longitud", "altura"), store_root, "ubicacion_estacion"
     )

@@ -37,3 +37,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "SparkContext.setCheckpointDir) to a folder all executors share"
         )
     return d
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as a Parquet table under the checkpoint folder and return it read back.
+
+    This cuts lineage the way ``checkpoint()`` does, but in one job and in a
+    columnar layout that later stages prune and filter. A lost executor
+    recomputes nothing upstream: the table is on shared storage. Each call
+    writes a new folder of its own.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stationlake-{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -35,8 +35,14 @@ def read_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_features(features: DataFrame) -> DataFrame:
-    """One row per (poll_name, feature_pos); features delivered twice are identical copies."""
-    return features.dropDuplicates(["poll_name", "feature_pos"])
+    """One row per (poll_name, feature_pos).
+
+    A feature delivered twice arrives as identical rows, so whole-row
+    ``distinct`` removes the copies. It plans as a hash aggregate with
+    map-side combining, where a key-only deduplication would have to sort
+    the full rows on both sides of the shuffle.
+    """
+    return features.select("poll_name", "feature_pos", "coordinates", "properties").distinct()
 
 
 def polls_of(polls: DataFrame, feed: str, ok_only: bool = False) -> DataFrame:

@@ -135,7 +135,7 @@ class CurrentConditions:
     def _reduce(self, rows: DataFrame, family: str) -> DataFrame:
         cols = ["fk_estacion", "fk_fecha", "fk_momento", "id"] + self.FAMILY_VALUES[family]
         r = rows.where(F.col("fk_estacion").isNotNull()).select(*cols)
-        return latest.top1(r, ["fk_estacion"], latest.LATEST_ORDER)
+        return latest.top1(r, ["fk_estacion"], latest.latest_order())
 
     def _previous(self, spark: SparkSession, family: str, epoch_id: int, batch_id: str) -> DataFrame:
         """State before this micro-batch: the previous version, else rebuilt once from the store."""

@@ -106,13 +106,12 @@ def unknown_codes(features: DataFrame, estacion: DataFrame) -> DataFrame:
 
     ``codigo_raw`` is the code's JSON text as sent, NULL when absent.
     """
-    df = features.withColumn("_v", J.parse_properties("properties"))
-    df = df.where(F.col("_v").isNotNull()).select(
+    df = features.withColumn("_v", J.parse_properties("properties")).select(
         "poll_name",
         "feature_pos",
+        F.col("_v").isNotNull().alias("_object"),
         J.json_text(F.col("properties"), F.col("_v"), CODE_KEY).alias("codigo_raw"),
         J.integer(J.prop(F.col("_v"), CODE_KEY)).alias("codigo_nacional"),
     )
-    return df.join(station_codes(estacion), "codigo_nacional", "left_anti").select(
-        "poll_name", "feature_pos", "codigo_raw"
-    )
+    unknown = df.join(station_codes(estacion), "codigo_nacional", "left_anti")
+    return unknown.where("_object").select("poll_name", "feature_pos", "codigo_raw")

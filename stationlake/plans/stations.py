@@ -78,7 +78,10 @@ def plan_station_load(
     earliest arrival rank joined back, so a code repeated many times is
     combined map-side rather than sorted in one task.
     """
-    attrs = station_attributes(feed.station_features(polls, features))
+    # Written once before the accepted/rejected split: a filter on the derived
+    # ``invalid`` flag would otherwise be pushed below the poll join and the
+    # deduplication, re-parsing every feature's JSON once per reference.
+    attrs = materialize(station_attributes(feed.station_features(polls, features)), "station-features")
     accepted = attrs.where(~F.col("invalid"))
     rejects = attrs.where(F.col("invalid")).select(
         "poll_name", "feature_pos", "fetched_at", reject_reason().alias("reason"), F.col("properties").alias("raw")

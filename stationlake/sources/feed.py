@@ -60,8 +60,10 @@ def feed_features(polls: DataFrame, features: DataFrame, feed: str, dedupe: bool
     a shuffle join beyond that.
     """
     ok = polls_of(polls, feed, ok_only=True).select("poll_name", "fetched_at", "landed_at")
-    f = distinct_features(features) if dedupe else features
-    return f.join(ok, "poll_name", "inner")
+    # Copies of a feature share its poll, so keeping the wanted polls first
+    # and deduplicating after gives the same rows from a smaller shuffle.
+    f = features.select("poll_name", "feature_pos", "coordinates", "properties").join(ok, "poll_name", "inner")
+    return f.distinct() if dedupe else f
 
 
 def reading_features(polls: DataFrame, features: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -135,16 +135,13 @@ def plan_from_store(
     polls = feed.read_polls(spark, feed_root)
     features = feed.read_features(spark, feed_root)
     s = store.read_store(spark, store_root, ["fecha", "momentos", "estacion"])
-    vientos = store.read_table(spark, store_root, "vientos", with_batch=True)
-    if exclude_batch is not None:
-        vientos = vientos.where(F.col(store.BATCH_COLUMN).isNull() | (F.col(store.BATCH_COLUMN) != exclude_batch))
     return plan_ingest(
         polls,
         features,
         s["fecha"],
         s["momentos"],
         s["estacion"],
-        store.max_id(vientos, "id"),
+        store.stored_max_reading_id(spark, store_root, exclude_batch),
         keep_zero=keep_zero,
         local_tz=local_tz,
         materialize=materialize,
@@ -160,6 +157,7 @@ def commit(plan: IngestPlan, store_root: str, batch_id: str) -> None:
     """
     store.append_rows(plan.new_days, store_root, "fecha")
     store.append_rows(plan.new_slots, store_root, "momentos")
+    _mark(plan, store_root, batch_id)
     for name in store.FACT_TABLES:
         store.write_fact_batch(family_rows(plan.readings, name), store_root, name, batch_id)
     store.write_fact_batch(plan.readings, store_root, store.READINGS_TABLE, batch_id)
@@ -172,6 +170,14 @@ def commit(plan: IngestPlan, store_root: str, batch_id: str) -> None:
     )
 
 
+def _mark(plan: IngestPlan, store_root: str, batch_id: str) -> None:
+    """Record the batch's highest reading id before its rows are written."""
+    top = plan.readings.agg(F.max("id").alias("m")).first()["m"]
+    if top is None:
+        top = 0
+    store.record_max_id(plan.readings.sparkSession, store_root, "vientos", batch_id, top)
+
+
 def ingest(
     spark: SparkSession,
     feed_root: str,
@@ -300,5 +306,20 @@ def append_wind_batch(spark: SparkSession, feed_root: str, store_root: str, batc
     """Write the wind rows of the feed's ingest as batch ``batch_id``; rewriting the batch replaces it."""
     plan = plan_from_store(spark, feed_root, store_root, exclude_batch=batch_id)
     rows = family_rows(plan.readings, "vientos")
+    _mark(plan, store_root, batch_id)
     store.write_fact_batch(rows, store_root, "vientos", batch_id)
     return rows
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected reading features per successful poll and reason, to watch feed quality over time.
+
+    One row per (poll, reason) with at least one reject; polls are counted
+    as landed, copies of a feature once.
+    """
+    v = validated_features(spark, root)
+    return (
+        v.where(F.col("reason").isNotNull())
+        .groupBy("poll_name", "fetched_at", "reason")
+        .agg(F.count(F.lit(1)).alias("n_features"))
+    )

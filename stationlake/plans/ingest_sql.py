@@ -233,3 +233,12 @@ def _feed_current_conditions(arrival: str) -> str:
 FEED_CURRENT_CONDITIONS_SQL = _feed_current_conditions("fetched_at")
 # The same with the feed taken in landing order, as the stream ingests it.
 STREAM_CURRENT_CONDITIONS_SQL = _feed_current_conditions("landed_at")
+
+# Rejected reading features per poll and reason.
+REJECT_SUMMARY_SQL = (
+    "WITH "
+    + validated_cte()
+    + """
+SELECT poll_name, fetched_at, reason, count(*) AS n_features
+FROM validated WHERE reason IS NOT NULL GROUP BY poll_name, fetched_at, reason"""
+)

@@ -393,3 +393,25 @@ def reading_nest(spark: SparkSession, root: str) -> DataFrame:
     return both.groupBy("fk_estacion", "fk_fecha").agg(
         listed("h", "humedad").alias("humedad"), listed("t", "temperatura").alias("temperatura")
     )
+
+
+def station_day_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day with wind readings: readings, distinct slots, hours covered and hours without a reading.
+
+    An hour counts as covered when a reading's slot time falls in it; the
+    slot join is on the slot id alone, and readings without a known slot
+    count as readings but cover no hour.
+    """
+    v, m = _store(spark, root, "vientos", "momentos")
+    v = v.where(F.col("fk_estacion").isNotNull() & F.col("fk_fecha").isNotNull())
+    j = v.join(m.select("id_momento", "momento"), v["fk_momento"] == m["id_momento"], "left")
+    hours = F.count_distinct(F.substring("momento", 1, 2))
+    return (
+        j.groupBy("fk_estacion", "fk_fecha")
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count_distinct("fk_momento").alias("n_slots"),
+            hours.alias("hours_covered"),
+        )
+        .withColumn("hours_missing", F.greatest(F.lit(24) - F.col("hours_covered"), F.lit(0)))
+    )

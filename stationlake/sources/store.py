@@ -27,6 +27,16 @@ BATCH_COLUMN = "batch_id"
 FACT_PARTITIONS = ("fk_fecha", BATCH_COLUMN)
 # Batch name given to rows brought in from an existing export.
 IMPORT_BATCH = "import"
+# High-water marks of the reading ids: one row per written batch, so the next
+# id never needs a scan of the fact history.
+ID_MARKS_TABLE = "id_marks"
+ID_MARKS = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("max_id", T.LongType()),
+        T.StructField(BATCH_COLUMN, T.StringType()),
+    ]
+)
 
 
 def table_path(root: str, name: str) -> str:
@@ -108,10 +118,42 @@ def write_fact_batch(df: DataFrame, root: str, name: str, batch_id: str) -> None
     )
 
 
+def record_max_id(spark: SparkSession, root: str, name: str, batch_id: str, value: int) -> None:
+    """Record the highest id batch ``batch_id`` wrote to ``name``; rewriting the batch replaces the mark."""
+    (
+        spark.createDataFrame([(name, int(value), batch_id)], ID_MARKS)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(table_path(root, ID_MARKS_TABLE))
+    )
+
+
+def stored_max_reading_id(spark: SparkSession, root: str, exclude_batch: str | None = None) -> int:
+    """Highest reading id stored, not counting batch ``exclude_batch``.
+
+    Stores written by this library keep a mark per batch, recorded before
+    the batch's fact rows, so this reads one small table instead of the
+    wind history; a crash between mark and rows leaves at most a gap in the
+    ids, never a repeat. Stores without marks are scanned.
+    """
+    batch = F.col(BATCH_COLUMN)
+    keep = batch.isNull() | (batch != exclude_batch) if exclude_batch is not None else F.lit(True)
+    try:
+        marks = spark.read.schema(ID_MARKS).parquet(table_path(root, ID_MARKS_TABLE))
+    except AnalysisException:
+        vientos = read_table(spark, root, "vientos", with_batch=True)
+        return max_id(vientos.where(keep), "id")
+    return max_id(marks.where((F.col("table_name") == "vientos") & keep), "max_id")
+
+
 def import_table(df: DataFrame, root: str, name: str) -> None:
     """Write an existing export of a table into a store in this library's layout."""
     if name in FACT_TABLES:
         write_fact_batch(df, root, name, IMPORT_BATCH)
+        if name == "vientos":
+            record_max_id(df.sparkSession, root, name, IMPORT_BATCH, max_id(df, "id"))
     else:
         cols = [f.name for f in schemas.STORE[name].fields]
         df.select(*cols).write.mode("overwrite").parquet(table_path(root, name))
@@ -127,6 +169,13 @@ def reset_store(spark: SparkSession, root: str) -> None:
     Each table is overwritten by an empty typed frame; ids handed out after a
     reset start again at 1, since they continue from the stored maximum.
     """
+    (
+        spark.createDataFrame([], ID_MARKS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(table_path(root, ID_MARKS_TABLE))
+    )
     for name in schemas.RESET_ORDER:
         empty = empty_table(spark, name)
         if name in FACT_TABLES:

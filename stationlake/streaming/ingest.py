@@ -47,15 +47,13 @@ def ingest_micro_batch(
     """Ingest one micro-batch of landed documents into the store."""
     polls, feats = feed.documents_to_tables(docs)
     s = store.read_store(spark, store_root, ["fecha", "momentos", "estacion"])
-    vientos = store.read_table(spark, store_root, "vientos", with_batch=True)
-    vientos = vientos.where(F.col(store.BATCH_COLUMN).isNull() | (F.col(store.BATCH_COLUMN) != batch_id))
     plan = batch.plan_ingest(
         polls,
         feats,
         s["fecha"],
         s["momentos"],
         s["estacion"],
-        store.max_id(vientos, "id"),
+        store.stored_max_reading_id(spark, store_root, batch_id),
         keep_zero=keep_zero,
         local_tz=local_tz,
         arrival="landed_at",

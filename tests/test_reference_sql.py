@@ -71,6 +71,8 @@ CASES = [
     ("row_validate", ingest.row_validate, ingest_sql.REJECT_REASONS_SQL, False),
     ("late_readings", ingest.late_readings, ingest_sql.LATE_READINGS_SQL, False),
     ("feed_current_conditions", ingest.feed_current_conditions, ingest_sql.FEED_CURRENT_CONDITIONS_SQL, True),
+    ("reject_summary", ingest.reject_summary, ingest_sql.REJECT_SUMMARY_SQL, False),
+    ("station_day_coverage", queries.station_day_coverage, queries_sql.STATION_DAY_COVERAGE_SQL, False),
 ]
 
 

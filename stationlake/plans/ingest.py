@@ -220,9 +220,11 @@ def day_get_or_create(spark: SparkSession, root: str) -> DataFrame:
 def slot_first_writer(spark: SparkSession, root: str) -> DataFrame:
     """Per (day, time of day) in the feed: the first accepted feature, the slot's owner."""
     n = plan_from_store(spark, root, root, materialize=True).numbered
-    first = F.min_by(F.struct("poll_name", "feature_pos", "fk_estacion"), "seq")
-    return n.groupBy("fk_fecha", "momento").agg(first.alias("w")).select(
-        "fk_fecha", "momento", "w.poll_name", "w.feature_pos", "w.fk_estacion"
+    # The earliest arrival rank per slot comes from a fixed-width hash
+    # aggregate; the rank is unique, so joining back on it finds the feature.
+    writers = keys.first_writers(n)
+    return writers.join(n.select("seq", "poll_name", "feature_pos"), writers["first_seq"] == n["seq"]).select(
+        "fk_fecha", "momento", "poll_name", "feature_pos", "fk_estacion"
     )
 
 

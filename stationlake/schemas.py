@@ -1,8 +1,7 @@
 """Declared schemas of the feed and of the store.
 
-Column names are the store's data contract (Spanish, as the operational
-database named them); they are kept verbatim so existing consumers keep
-working.
+Column names are those of the operational database the store was exported
+from (Spanish); they are kept verbatim so existing consumers keep working.
 """
 
 from __future__ import annotations

@@ -32,6 +32,7 @@ def sequence(
     start: int = 0,
     partition_cols=(),
     block_rows: int = BLOCK_ROWS,
+    coarse: F.Column | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, 3, ... (plus ``start``) in order of ``order_cols`` then ``pos_col``.
 
@@ -44,26 +45,42 @@ def sequence(
     each block numbers its rows. No task ever holds more than one block of
     rows, however hot a group is, and the result is the same for any
     partitioning of the input.
+
+    ``coarse`` is an optional key that never decreases along the order (for
+    example the day of a timestamp that leads the order). With it the block
+    offsets are summed in two levels: totals per coarse key in one small
+    window, then blocks within each coarse key in windows partitioned by it,
+    so no single task sees the whole block table.
     """
     order_cols = list(order_cols)
     partition_cols = list(partition_cols)
     blk = "_blk"
     b = df.withColumn(blk, F.floor(F.col(pos_col) / F.lit(block_rows)))
-    keys = partition_cols + order_cols + [blk]
+    lead = []
+    if coarse is not None:
+        b = b.withColumn("_coarse", coarse)
+        lead = ["_coarse"]
+    keys = partition_cols + lead + order_cols + [blk]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*[F.asc_nulls_first(c) for c in order_cols + [blk]]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = b.join(offsets, _null_safe_on(b, offsets, keys), "inner").select(
-        b["*"], offsets["_off"]
-    )
-    within = Window.partitionBy(*keys).orderBy(F.col(pos_col))
-    return joined.withColumn(
-        out_col, (F.col("_off") + F.row_number().over(within) + F.lit(start)).cast("long")
-    ).drop(blk, "_off")
+    before = (Window.unboundedPreceding, -1)
+    within = Window.orderBy(*[F.asc_nulls_first(c) for c in order_cols + [blk]]).rowsBetween(*before)
+    within = within.partitionBy(*(partition_cols + lead)) if partition_cols + lead else within
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    if coarse is not None:
+        totals = counts.groupBy(*(partition_cols + lead)).agg(F.sum("_n").alias("_t"))
+        across = Window.orderBy(F.asc_nulls_first("_coarse")).rowsBetween(*before)
+        across = across.partitionBy(*partition_cols) if partition_cols else across
+        bases = totals.withColumn("_base", F.coalesce(F.sum("_t").over(across), F.lit(0))).drop("_t")
+        offsets = offsets.join(bases, _null_safe_on(offsets, bases, partition_cols + lead), "inner").select(
+            *[offsets[c] for c in keys], (offsets["_off"] + bases["_base"]).alias("_off")
+        )
+    else:
+        offsets = offsets.drop("_n")
+    offsets = offsets.select(*keys, "_off")
+    joined = b.join(offsets, _null_safe_on(b, offsets, keys), "inner").select(b["*"], offsets["_off"])
+    rank = Window.partitionBy(*keys).orderBy(F.col(pos_col))
+    out = joined.withColumn(out_col, (F.col("_off") + F.row_number().over(rank) + F.lit(start)).cast("long"))
+    return out.drop(blk, "_off", *lead)
 
 
 def stored_days(fecha: DataFrame) -> DataFrame:

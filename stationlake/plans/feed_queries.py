@@ -40,7 +40,8 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Dense arrival numbers for every feature of a logged poll, by (fetched_at, poll_name, feature_pos)."""
     polls, feats = _feed(spark, root)
     f = feed.distinct_features(feats).join(polls.select("poll_name", "fetched_at"), "poll_name", "inner")
-    return keys.sequence(f, ["fetched_at", "poll_name"], "feature_pos").select("poll_name", "feature_pos", "seq")
+    seq = keys.sequence(f, ["fetched_at", "poll_name"], "feature_pos", coarse=TM.utc_date(F.col("fetched_at")))
+    return seq.select("poll_name", "feature_pos", "seq")
 
 
 # Station-load projections -------------------------------------------------

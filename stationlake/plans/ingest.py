@@ -88,7 +88,12 @@ def plan_ingest(
     accepted = validated.where(F.col("reason").isNull()).join(
         poll_days.select("poll_name", F.col("id_fecha").alias("fk_fecha")), "poll_name", "inner"
     )
-    numbered = keys.sequence(accepted, order_cols=[arrival, "poll_name"], pos_col="feature_pos")
+    numbered = keys.sequence(
+        accepted,
+        order_cols=[arrival, "poll_name"],
+        pos_col="feature_pos",
+        coarse=utc_date(F.col(arrival)),
+    )
     numbered = _materialize(numbered, materialize, "accepted")
 
     # Left lazy on purpose: evaluated again after the slot append, the stored

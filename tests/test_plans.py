@@ -73,3 +73,13 @@ def test_sequence_restarts_per_partition_group_with_a_hot_group(spark):
     for grp in (0, 1):
         got = [x[0] for x in r.where(f"grp = {grp}").orderBy("id").select("rn").collect()]
         assert got == list(range(1, len(got) + 1))
+
+
+def test_sequence_with_a_coarse_key_equals_one_level(spark):
+    rows = [(f"p{i % 11}", i // 11, (i % 11) // 3) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, pos long, day long")
+    from pyspark.sql import functions as F
+
+    one = sequence(df, ["day", "g"], "pos", block_rows=32).select("g", "pos", "seq")
+    two = sequence(df, ["day", "g"], "pos", block_rows=32, coarse=F.col("day")).select("g", "pos", "seq")
+    assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())

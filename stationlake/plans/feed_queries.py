@@ -13,7 +13,7 @@ from .. import schemas
 from ..functions import coords as C
 from ..functions import json as J
 from ..functions import time as TM
-from ..operators import keys, readings
+from ..operators import frontier, keys, readings
 from ..session import prepare
 from ..sources import feed, store
 
@@ -44,6 +44,34 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return seq.select("poll_name", "feature_pos", "seq")
 
 
+def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Polls that landed after a poll of the same feed that was fetched later.
+
+    The stream ingest numbers readings in landing order, so a poll that is
+    overtaken in transit gets higher ids than newer data and can shadow it
+    as "latest". For each such poll: the newest fetch time of its feed that
+    had already landed (``frontier_fetched_at``), how far behind that it was
+    (``behind_seconds``) and how long it took to land
+    (``landing_delay_seconds``). Ties in landing time do not count as
+    earlier.
+    """
+    polls, _ = _feed(spark, root)
+    p = polls.select(
+        "feed", "poll_name", "fetched_at", "landed_at", "http_status",
+        F.unix_micros("landed_at").alias("_landed_us"),
+    )
+    p = frontier.max_before(p, ["feed"], "_landed_us", "fetched_at", "frontier_fetched_at")
+
+    def seconds(later: str, earlier: str) -> F.Column:
+        return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+    return p.where(F.col("frontier_fetched_at") > F.col("fetched_at")).select(
+        "feed", "poll_name", "fetched_at", "landed_at", "http_status", "frontier_fetched_at",
+        seconds("frontier_fetched_at", "fetched_at").alias("behind_seconds"),
+        seconds("landed_at", "fetched_at").alias("landing_delay_seconds"),
+    )
+
+
 # Station-load projections -------------------------------------------------
 
 STATION_KEYS = ["CodigoNacional", "nombreEstacion", "altura", "provincia", "comuna", "region", "NumeroRegion"]

@@ -60,6 +60,17 @@ SELECT f.poll_name, f.feature_pos, row_number() OVER (ORDER BY p.fetched_at, f.p
 FROM feats f JOIN feed_polls p USING (poll_name)
 """
 
+# Every poll against every poll of its feed that landed strictly earlier.
+LATE_LANDING_REPORT_SQL = """
+SELECT p.feed, p.poll_name, p.fetched_at, p.landed_at, p.http_status, f.frontier AS frontier_fetched_at,
+  (epoch_us(f.frontier) - epoch_us(p.fetched_at)) / 1e6 AS behind_seconds,
+  (epoch_us(p.landed_at) - epoch_us(p.fetched_at)) / 1e6 AS landing_delay_seconds
+FROM feed_polls p,
+  LATERAL (SELECT max(q.fetched_at) AS frontier FROM feed_polls q
+           WHERE q.feed IS NOT DISTINCT FROM p.feed AND q.landed_at < p.landed_at) f
+WHERE f.frontier > p.fetched_at
+"""
+
 COORDINATE_EXTRACT_SQL = f"""
 WITH {_DISTINCT_FEATURES}
 SELECT poll_name, feature_pos, {_coord(0)} AS longitud, {_coord(1)} AS latitud FROM feats

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from conftest import data_dir
 from stationlake.operators.keys import sequence
 from stationlake.plans import feed_queries, ingest, queries
@@ -83,3 +85,40 @@ def test_sequence_with_a_coarse_key_equals_one_level(spark):
     one = sequence(df, ["day", "g"], "pos", block_rows=32).select("g", "pos", "seq")
     two = sequence(df, ["day", "g"], "pos", block_rows=32, coarse=F.col("day")).select("g", "pos", "seq")
     assert sorted(tuple(r) for r in one.collect()) == sorted(tuple(r) for r in two.collect())
+
+
+def _max_before_brute(rows):
+    out = {}
+    for g, t, v, key in rows:
+        earlier = [v2 for g2, t2, v2, _ in rows if g2 == g and t2 < t and v2 is not None]
+        out[key] = max(earlier) if earlier else None
+    return out
+
+
+def test_max_before_equals_brute_force_across_blocks(spark):
+    from stationlake.operators.frontier import max_before
+
+    # A hot group with many ties in order, a small group, a NULL group and NULL values.
+    rows = []
+    for i in range(1500):
+        rows.append(("hot" if i % 3 else "cold", i // 4, (i * 7919) % 1000, i))
+    rows += [(None, 5, 3, 5000), (None, 5, 9, 5001), (None, 6, None, 5002), (None, 7, 1, 5003), ("cold", 2, None, 5004)]
+    df = spark.createDataFrame(rows, "g string, t long, v long, key long")
+    want = _max_before_brute(rows)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = {r["key"]: r["m"] for r in max_before(df, ["g"], "t", "v", "m").select("key", "m").collect()}
+            assert got == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_late_landing_report_blocks_are_small(spark):
+    df = feed_queries.late_landing_report(spark, data_dir("sf0.01"))
+    p = _final_plan(spark, df)
+    # The per-block maxima are a small broadcast table, and the row window
+    # is partitioned by block as well as feed, so no task holds a whole feed.
+    assert "BroadcastHashJoin" in p
+    assert re.search(r"Window \[max\(fetched_at#\d+\) windowspecdefinition\(feed#\d+, _blk#\d+,", p)

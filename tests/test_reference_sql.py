@@ -43,6 +43,7 @@ CASES = [
     ("feature_explode", feed_queries.feature_explode, feed_sql.FEATURE_EXPLODE_SQL, False),
     ("feed_scan", feed_queries.feed_scan, feed_sql.FEED_SCAN_SQL, False),
     ("surrogate_keys", feed_queries.surrogate_keys, feed_sql.SURROGATE_KEYS_SQL, False),
+    ("late_landing_report", feed_queries.late_landing_report, feed_sql.LATE_LANDING_REPORT_SQL, False),
     ("coordinate_extract", feed_queries.coordinate_extract, feed_sql.COORDINATE_EXTRACT_SQL, False),
     ("timestamp_parse", feed_queries.timestamp_parse, feed_sql.TIMESTAMP_PARSE_SQL, False),
     ("timezone_shift", feed_queries.timezone_shift, feed_sql.TIMEZONE_SHIFT_SQL, False),

@@ -100,9 +100,15 @@ def max_id(df: DataFrame, column: str) -> int:
 
 
 def append_rows(df: DataFrame, root: str, name: str) -> None:
-    """Append dimension rows as one file, so a failed write leaves nothing half done."""
+    """Append dimension rows; the files appear when the write job commits.
+
+    A rebalance shuffle lets adaptive execution size the files: a few new
+    days or stations become one file, a large batch of new slots is written
+    by many tasks. (``coalesce(1)`` would also run everything upstream of
+    the write in a single task.)
+    """
     cols = [f.name for f in schemas.STORE[name].fields]
-    df.select(*cols).coalesce(1).write.mode("append").parquet(table_path(root, name))
+    df.select(*cols).hint("rebalance").write.mode("append").parquet(table_path(root, name))
 
 
 def write_fact_batch(df: DataFrame, root: str, name: str, batch_id: str) -> None:

@@ -112,11 +112,17 @@ def append_rows(df: DataFrame, root: str, name: str) -> None:
 
 
 def write_fact_batch(df: DataFrame, root: str, name: str, batch_id: str) -> None:
-    """Write one batch of fact rows, replacing what an earlier run of the same batch wrote."""
+    """Write one batch of fact rows, replacing what an earlier run of the same batch wrote.
+
+    Rows are rebalanced on the day first, so each day's partition folder gets
+    a few files instead of one from every task; adaptive execution splits a
+    day that holds a large share of the batch across several tasks.
+    """
     cols = [f.name for f in TABLES[name].fields]
     (
         df.select(*cols)
         .withColumn(BATCH_COLUMN, F.lit(batch_id))
+        .hint("rebalance", FACT_PARTITIONS[0])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FACT_PARTITIONS)

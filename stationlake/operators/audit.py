@@ -104,28 +104,23 @@ WIND_VALUES = [
 def repeated_wind(vientos: DataFrame) -> DataFrame:
     """(station, slot) pairs with several wind rows; ``identical`` when day and values all agree.
 
-    A column agrees when it is NULL in every row, or in none and its minimum
-    equals its maximum. Those are fixed-width aggregates, combined map-side,
-    so a pair with a great many copies needs no set of its variants.
+    The compared columns form one struct; all rows agree exactly when its
+    minimum equals its maximum (struct order treats NULL fields as equal).
+    Two bounded buffers per pair, combined map-side, instead of a set of the
+    pair's variants.
     """
     v = vientos.where(F.col("fk_estacion").isNotNull() & F.col("fk_momento").isNotNull())
-    compared = ["fk_fecha", *WIND_VALUES]
-    per_column = []
-    for i, c in enumerate(compared):
-        per_column += [
-            F.count(c).alias(f"_n{i}"),
-            F.min(c).alias(f"_lo{i}"),
-            F.max(c).alias(f"_hi{i}"),
-        ]
-    agrees = [
-        (F.col(f"_n{i}") == 0) | ((F.col(f"_n{i}") == F.col("n_rows")) & (F.col(f"_lo{i}") == F.col(f"_hi{i}")))
-        for i in range(len(compared))
-    ]
+    compared = F.struct("fk_fecha", *WIND_VALUES)
     return (
         v.groupBy("fk_estacion", "fk_momento")
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list("id")).alias("ids"), *per_column)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sort_array(F.collect_list("id")).alias("ids"),
+            F.min(compared).alias("_lo"),
+            F.max(compared).alias("_hi"),
+        )
         .where(F.col("n_rows") > 1)
-        .select("fk_estacion", "fk_momento", "n_rows", "ids", reduce(lambda a, b: a & b, agrees).alias("identical"))
+        .select("fk_estacion", "fk_momento", "n_rows", "ids", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
 
 

@@ -122,3 +122,33 @@ def test_late_landing_report_blocks_are_small(spark):
     # is partitioned by block as well as feed, so no task holds a whole feed.
     assert "BroadcastHashJoin" in p
     assert re.search(r"Window \[max\(fetched_at#\d+\) windowspecdefinition\(feed#\d+, _blk#\d+,", p)
+
+
+def test_fact_batch_writes_few_files_per_day(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from stationlake.sources import store
+
+    cols = [f for f in store.TABLES["temperatura"].fields]
+    rows = spark.range(0, 4000, 1, 16).select(
+        *[
+            (F.col("id") + 1).cast(f.dataType).alias(f.name)
+            if f.name == "id"
+            else (F.col("id") % 4 + 1).cast(f.dataType).alias(f.name)
+            if f.name == "fk_fecha"
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in cols
+        ]
+    )
+    store.write_fact_batch(rows, scratch, "temperatura", "b1")
+    days = {}
+    for folder, _, files in os.walk(store.table_path(scratch, "temperatura")):
+        parts = [f for f in files if f.endswith(".parquet")]
+        if parts:
+            days[os.path.basename(os.path.dirname(folder))] = len(parts)
+    assert sorted(days) == [f"fk_fecha={d}" for d in (1, 2, 3, 4)]
+    assert all(n == 1 for n in days.values())
+    back = spark.read.parquet(store.table_path(scratch, "temperatura"))
+    assert back.count() == 4000

@@ -415,3 +415,54 @@ def station_day_coverage(spark: SparkSession, root: str) -> DataFrame:
         )
         .withColumn("hours_missing", F.greatest(F.lit(24) - F.col("hours_covered"), F.lit(0)))
     )
+
+
+def station_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day in any reading family: counts, lowest, highest and mean readings.
+
+    Temperature and humidity give their row count, minimum, maximum and
+    mean of the current value; wind gives its row count and highest
+    current intensity. A station-day missing from a family has zero rows and
+    NULL values for it. ``day`` is the date of the stored day row, NULL when
+    the day id is unknown. The three families' narrow columns are unioned
+    and aggregated once, so the whole summary is one partial aggregate and
+    one shuffle on the station-day key; the day table is a small dimension.
+    """
+    t, h, w, fecha = _store(spark, root, "temperatura", "humedad", "vientos", "fecha")
+    keys = ["fk_estacion", "fk_fecha"]
+    values = {"temperatura": t, "humedad": h, "intensidad_del_viento": w}
+
+    def narrow(df: DataFrame, own: str) -> DataFrame:
+        cols = [(F.col(c) if c == own else F.lit(None).cast("float")).alias(c) for c in values]
+        flags = [F.lit(1 if c == own else 0).alias(f"_is_{c}") for c in values]
+        return df.where(F.col("fk_estacion").isNotNull() & F.col("fk_fecha").isNotNull()).select(*keys, *cols, *flags)
+
+    rows = narrow(t, "temperatura").unionByName(narrow(h, "humedad")).unionByName(narrow(w, "intensidad_del_viento"))
+    summary = rows.groupBy(*keys).agg(
+        F.sum("_is_temperatura").cast("long").alias("n_temperature"),
+        F.min("temperatura").alias("temperatura_min"),
+        F.max("temperatura").alias("temperatura_max"),
+        F.avg("temperatura").alias("temperatura_mean"),
+        F.sum("_is_humedad").cast("long").alias("n_humidity"),
+        F.min("humedad").alias("humedad_min"),
+        F.max("humedad").alias("humedad_max"),
+        F.avg("humedad").alias("humedad_mean"),
+        F.sum("_is_intensidad_del_viento").cast("long").alias("n_wind"),
+        F.max("intensidad_del_viento").alias("intensidad_del_viento_max"),
+    )
+    days = fecha.select(F.col("id_fecha").alias("fk_fecha"), F.to_date("momento").alias("day"))
+    return summary.join(days, "fk_fecha", "left").select(
+        "fk_estacion",
+        "fk_fecha",
+        "day",
+        "n_temperature",
+        "temperatura_min",
+        "temperatura_max",
+        "temperatura_mean",
+        "n_humidity",
+        "humedad_min",
+        "humedad_max",
+        "humedad_mean",
+        "n_wind",
+        "intensidad_del_viento_max",
+    )

@@ -152,3 +152,10 @@ def test_fact_batch_writes_few_files_per_day(spark, scratch):
     assert all(n == 1 for n in days.values())
     back = spark.read.parquet(store.table_path(scratch, "temperatura"))
     assert back.count() == 4000
+
+
+def test_daily_summary_shuffles_once(spark):
+    df = queries.station_daily_summary(spark, data_dir("sf0.01"))
+    p = _final_plan(spark, df)
+    assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
+    assert "BroadcastHashJoin" in p

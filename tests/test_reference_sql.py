@@ -74,6 +74,7 @@ CASES = [
     ("feed_current_conditions", ingest.feed_current_conditions, ingest_sql.FEED_CURRENT_CONDITIONS_SQL, True),
     ("reject_summary", ingest.reject_summary, ingest_sql.REJECT_SUMMARY_SQL, False),
     ("station_day_coverage", queries.station_day_coverage, queries_sql.STATION_DAY_COVERAGE_SQL, False),
+    ("station_daily_summary", queries.station_daily_summary, queries_sql.STATION_DAILY_SUMMARY_SQL, False),
 ]
 
 

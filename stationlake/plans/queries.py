@@ -404,14 +404,18 @@ def station_day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """
     v, m = _store(spark, root, "vientos", "momentos")
     v = v.where(F.col("fk_estacion").isNotNull() & F.col("fk_fecha").isNotNull())
-    j = v.join(m.select("id_momento", "momento"), v["fk_momento"] == m["id_momento"], "left")
-    hours = F.count_distinct(F.substring("momento", 1, 2))
+    # One row per station, day and slot first: repeated readings collapse
+    # map-side, each slot is then counted once, and only one distinct count
+    # (hours) is left, which needs no row expansion.
+    per_slot = v.groupBy("fk_estacion", "fk_fecha", "fk_momento").agg(F.count(F.lit(1)).alias("_n"))
+    hours = m.select("id_momento", F.substring("momento", 1, 2).alias("_hour"))
+    j = per_slot.join(hours, per_slot["fk_momento"] == hours["id_momento"], "left")
     return (
         j.groupBy("fk_estacion", "fk_fecha")
         .agg(
-            F.count(F.lit(1)).alias("n_readings"),
-            F.count_distinct("fk_momento").alias("n_slots"),
-            hours.alias("hours_covered"),
+            F.sum("_n").alias("n_readings"),
+            F.count("fk_momento").alias("n_slots"),
+            F.count_distinct("_hour").alias("hours_covered"),
         )
         .withColumn("hours_missing", F.greatest(F.lit(24) - F.col("hours_covered"), F.lit(0)))
     )

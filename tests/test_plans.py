@@ -159,3 +159,10 @@ def test_daily_summary_shuffles_once(spark):
     p = _final_plan(spark, df)
     assert len(re.findall(r"Exchange hashpartitioning", p)) == 1
     assert "BroadcastHashJoin" in p
+
+
+def test_day_coverage_expands_no_rows(spark):
+    # Two distinct counts over raw rows would plan as an Expand copying every reading.
+    df = queries.station_day_coverage(spark, data_dir("sf0.01"))
+    p = _final_plan(spark, df)
+    assert "Expand" not in p

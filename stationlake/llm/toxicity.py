@@ -9,15 +9,15 @@ labelled texts that the dictionaries have not seen.
 
 Toxic documents consist mostly of ordinary prose, so a dictionary trained on
 them whole would learn prose. Its training text is therefore narrowed to words
-found in many different contexts in toxic documents and hardly any in
-ordinary ones. Counting contexts rather than occurrences keeps copies of one
+with letter groups found in many different contexts in toxic documents and
+hardly any in ordinary ones. Counting contexts rather than occurrences keeps copies of one
 document from lending their prose this weight.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +30,11 @@ from stationlake.llm import labelled, texts
 
 WORD = re.compile(rb"[^\s\x21-\x2f\x3a-\x40]+")
 WINDOW_WORDS = 8
+# Bytes of the letter groups that tell toxic words, and how many word pairs one must at least exceed.
+GRAM = 6
+RARE = 6
+# Occurrences of one word in the toxic dictionary's training text.
+WORD_SAMPLES = 20
 SAMPLE_PER_LABEL = 3000
 ORDINARY_BYTES = 16 * 1024
 TOXIC_BYTES = 8 * 1024
@@ -56,23 +61,37 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
+def _grams(word: bytes) -> set[bytes]:
+    """The word's strings of ``GRAM`` bytes, with a space before and after it."""
+    word = b" %b " % word
+    return {word[i : i + GRAM] for i in range(max(1, len(word) - GRAM + 1))}
+
+
 def _toxic_samples(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Each toxic text reduced to the words that set toxic texts apart."""
+    """Each toxic text reduced to the words that set toxic texts apart, any word at most ``WORD_SAMPLES`` times."""
 
-    def contexts(sample: list[str]) -> tuple[dict[bytes, int], int]:
-        seen, size = defaultdict(set), 1
+    def contexts(sample: list[str]) -> tuple[Counter[bytes], int]:
+        """In how many different word pairs each gram occurs, and the number of pairs."""
+        pairs, count = set(), Counter()
         for text in sample:
             before = b""
             for word in words(text):
-                seen[word].add(before)
-                before, size = word, size + 1
-        return {w: len(s) for w, s in seen.items()}, size
+                if (pair := hash((before, word))) not in pairs:
+                    pairs.add(pair)
+                    count.update(_grams(word))
+                before = word
+        return count, len(pairs) + 1
 
     (mine, n_mine), (other, n_other) = contexts(toxic), contexts(ordinary)
     share = n_mine / n_other
-    telling = {w for w, n in mine.items() if n > 3 + 8 * share * (other.get(w, 0) + 1)}
-    kept = ([w for w in words(t) if w in telling] for t in toxic)
-    return [b" %b " % b" ".join(w) for w in kept if w]
+    telling = {g for g, n in mine.items() if n > RARE + 8 * share * (other[g] + 1)}
+    samples, used = [], Counter()
+    for text in toxic:
+        kept = [w for w in set(words(text)) if used[w] < WORD_SAMPLES and not telling.isdisjoint(_grams(w))]
+        used.update(kept)
+        if kept:
+            samples.append(b" %b " % b" ".join(sorted(kept)))
+    return samples
 
 
 @dataclass
@@ -121,11 +140,12 @@ class Model:
         return 1 / (1 + np.exp(-self.features(gains) @ np.array(self.weights)))
 
 
-def fit(sample: list[tuple[str, int]]) -> Model:
+def fit(sample: list[tuple[str, int]], rate: float | None = None) -> Model:
     """Train on ``(text, label)`` pairs: two thirds make the dictionaries, the rest calibrates.
 
-    Without toxic or without ordinary texts, every text gets the share of
-    toxic ones in the sample (0 for an empty sample) as its score.
+    ``rate`` is the share of toxic texts to expect, where the sample has
+    another. Without toxic or without ordinary texts, every text gets about
+    the share of toxic ones in the sample (0 for an empty sample) as its score.
     """
     train = [s for i, s in enumerate(sample) if i % 3]
     held = sample[::3]
@@ -143,7 +163,9 @@ def fit(sample: list[tuple[str, int]]) -> Model:
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (p - y) + ridge @ w)
-    model.weights = tuple(w) if len(held) else (0.0, 0.0, 0.0, -30.0)
+    if rate and 0 < rate < 1 and 0 < y.mean() < 1:
+        w[3] += np.log(rate / (1 - rate)) - np.log(y.mean() / (1 - y.mean()))
+    model.weights = tuple(w.tolist()) if len(held) else (0.0, 0.0, 0.0, -30.0)
     return model
 
 
@@ -181,6 +203,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out quarter."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
-    model = fit(labelled.sample_texts(docs, labels, F.col("toxic"), SAMPLE_PER_LABEL, values=(0, 1)))
+    sample = labelled.sample_texts(docs, labels, F.col("toxic"), SAMPLE_PER_LABEL, values=(0, 1))
+    model = fit(sample, labels.agg(F.avg("toxic")).first()[0])
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from stationlake.session import materialize
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-# Words whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 400_000
+# Words whose ids a worker remembers, about 250 MB of them; beyond that it starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordIds:
@@ -60,6 +61,12 @@ class WordIds:
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """One store of word ids for all tasks of a worker."""
+    return WordIds(vocabulary)
+
+
 def tokenized_pieces(
     docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str, text_col: str
 ) -> DataFrame:
@@ -70,7 +77,7 @@ def tokenized_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         for part, values in texts.text_runs(batches):
             out: list[tuple[int, int, int, int, int]] = []
             for row, ids in enumerate(words.encode(values)):

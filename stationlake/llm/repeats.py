@@ -16,8 +16,11 @@ column over many passages at once:
    read once, front to back.
 3. *Removal.* Repeats found around all anchors are merged per document.
 
-An anchor in very many places is dealt out in chunks. Each chunk is sorted as
-above, and the strings it saw are matched between chunks by their hash.
+An anchor in very many places, such as a line that a third of all documents
+share, is dealt out in chunks. Each chunk is sorted as above, and the strings
+it saw are matched between chunks by their hash. The most common anchors are
+known from a sample of documents and are spread over tasks from the start.
+The sample only decides where rows go, never what is found.
 """
 
 from __future__ import annotations
@@ -39,6 +42,12 @@ ANCHOR = 32
 CHUNK = 8192
 # Passages of several anchors sorted together, about.
 COLLECTION = 8192
+# Share of documents sampled for common anchors, how often one must occur there, how many are listed at most,
+# and over how many groups the rows of each are spread.
+SAMPLE = 0.01
+COMMON = 32
+MOST_COMMON = 1000
+SPREAD = 256
 # Bytes of a text hashed at a time.
 STRETCH = 1 << 19
 PLACE_BITS = 20
@@ -121,33 +130,39 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], [*columns])
 
 
-def _find_anchors(length: int, k: int) -> Callable[[Batches], Batches]:
-    """Every anchor of every text: ``(anchor, id, print, at)``."""
+def _find_anchors(length: int, k: int, common: np.ndarray) -> Callable[[Batches], Batches]:
+    """Every anchor of every text: ``(anchor, spread, id, print, at)``; ``spread`` is 0 but for common anchors."""
 
     def find(batches: Batches) -> Batches:
         finder = Anchors(length, k)
         for part, values in texts.text_runs(batches):
             found = [finder.find(np.frombuffer(v.encode(), np.uint8)) for v in values]
             row = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
+            anchor = np.concatenate([h for _, h in found]).view(np.int64)
+            at = np.concatenate([p for p, _ in found])
+            # Where a row goes depends on its text alone, so a task that runs again sends it to the same place.
+            place = part.column("print").take(row).to_numpy() + at
             yield _batch(
-                anchor=np.concatenate([h for _, h in found]).view(np.int64),
+                anchor=anchor,
+                spread=np.where(np.isin(anchor, common), 1 + place % SPREAD, 0),
                 id=part.column("id").take(row),
                 print=part.column("print").take(row),
-                at=np.concatenate([p for p, _ in found]),
+                at=at,
             )
 
     return find
 
 
 def _keep_recurring(chunk: int) -> Callable[[Batches], Batches]:
-    """Of rows sorted by anchor, those whose anchor occurs again; occurrence n goes to chunk ``n // chunk``.
+    """Of rows sorted by anchor and spread, those whose anchor occurs again; occurrence n goes to chunk ``n // chunk``.
 
     Rows stream through, so an anchor may have any number of them.
     """
 
     def chunked(rows: pa.RecordBatch, nth: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
         columns = dict(zip(rows.schema.names, rows.columns))
-        return _batch(**columns, chunk=nth // chunk).filter(pa.array(again))
+        spread = columns.pop("spread").to_numpy()
+        return _batch(**columns, chunk=nth // chunk + (spread << 32)).filter(pa.array(again | (spread > 0)))
 
     def keep(batches: Batches) -> Batches:
         held, seen = [], 0
@@ -156,7 +171,8 @@ def _keep_recurring(chunk: int) -> Callable[[Batches], Batches]:
                 continue
             rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
             anchor = rows.column("anchor").to_numpy()
-            new = np.diff(anchor, prepend=anchor[0]) != 0
+            spread = rows.column("spread").to_numpy()
+            new = (np.diff(anchor, prepend=anchor[0]) != 0) | (np.diff(spread, prepend=spread[0]) != 0)
             start = np.maximum.accumulate(np.where(new, np.arange(len(anchor)), 0))
             nth = np.arange(len(anchor)) - start + np.where(start == 0, seen, 0)
             again = (nth[:-1] > 0) | ~new[1:]
@@ -279,10 +295,14 @@ def repeated_spans(rows: DataFrame, *, length: int = LENGTH, k: int = ANCHOR, ch
     text that tells apart rows sharing an id.
     """
     kind = rows.schema["id"].dataType.simpleString()
+    schema = f"anchor long, spread long, id {kind}, print long, at long"
+    sampled = rows.sample(SAMPLE, seed=1).mapInArrow(_find_anchors(length, k, np.empty(0, np.int64)), schema)
+    often = sampled.groupBy("anchor").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "anchor")
+    common = np.array([r["anchor"] for r in often.limit(MOST_COMMON).collect()], np.int64)
     places = (
-        rows.mapInArrow(_find_anchors(length, k), f"anchor long, id {kind}, print long, at long")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        rows.mapInArrow(_find_anchors(length, k, common), schema)
+        .repartition("anchor", "spread")
+        .sortWithinPartitions("anchor", "spread")
         .mapInArrow(_keep_recurring(chunk), f"anchor long, id {kind}, print long, at long, chunk long")
         .groupBy("id", "print")
         .agg(F.collect_list(F.struct("anchor", "at", "chunk")).alias("places"))
@@ -300,9 +320,13 @@ def repeated_spans(rows: DataFrame, *, length: int = LENGTH, k: int = ANCHOR, ch
         ),
         "repeats",
     )
+    # One place can be seen from several anchors; a string recurs if it is found at two places, or twice in a chunk.
     across = Window.partitionBy("string")
+    place = F.xxhash64("id", "print", "start")
     divided = (
-        found.where("string is not null").withColumn("n", F.count(F.lit(1)).over(across)).where("alone and n > 1")
+        found.where("string is not null")
+        .withColumn("recurs", (F.min(place).over(across) != F.max(place).over(across)) | ~F.min("alone").over(across))
+        .where("alone and recurs")
     )
     columns = ["id", "print", "start", "end"]
     return found.where("string is null").select(columns).unionByName(divided.select(columns))

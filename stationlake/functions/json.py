@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 # A whole decimal number written as text: optional sign, digits, optional
 # point and digits, optional exponent, nothing else.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A whole integer written as text.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# An object after any white space that JSON allows.
+OBJECT_START = r"^[ \t\r\n]*\{"
 # Variant type names of JSON numbers.
 _NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
@@ -23,11 +25,14 @@ _NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))
 def parse_properties(props: Column | str) -> Column:
     """Variant of the properties text when it is a JSON object, else NULL.
 
-    Cut-off or otherwise unparseable text, arrays and scalars give NULL.
+    Cut-off or otherwise unparseable text, arrays and scalars give NULL. The
+    text is parsed as the only element of a list, because the parser stops
+    after the first value and would not notice anything that follows it.
     """
     props = F.col(props) if isinstance(props, str) else props
-    v = F.try_parse_json(props)
-    return F.when(F.ltrim(props).startswith("{"), v)
+    one = F.try_parse_json(F.concat(F.lit("["), props, F.lit("]")))
+    alone = F.try_variant_get(one, "$[1]", "variant").isNull()
+    return F.when(props.rlike(OBJECT_START) & alone, F.try_variant_get(one, "$[0]", "variant"))
 
 
 def prop(v: Column, key: str) -> Column:
@@ -108,10 +113,17 @@ def direction(x: Column, t: Column | None = None, s: Column | None = None, keep_
     """
     t = vtype(x) if t is None else t
     s = vstring(x) if s is None else s
-    txt = F.when(t == "STRING", s).when(is_number(t), F.regexp_replace(s, r"\.0$", ""))
+    txt = F.when(t == "STRING", s).when(is_number(t), plain_number(s))
     return F.when(~is_falsy(x, t, s, keep_zero), txt)
 
 
+def plain_number(s: Column) -> Column:
+    """A number's text without exponent, trailing zeros or a negative zero; exponents too large to write out stay."""
+    plain = F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), r"\.0+\z|(\.[0-9]*[1-9])0+\z", "$1")
+    lost = (plain == "0") & (s.try_cast("double") != 0)
+    return F.when(s.try_cast("double") == 0, "0").when(plain.isNull() | lost, s).otherwise(plain)
+
+
 def direction_invalid(x: Column, t: Column | None = None, s: Column | None = None) -> Column:
     """A kept direction that is neither text nor a number (such as ``true``)."""
     t = vtype(x) if t is None else t

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Observation times the feed sends: a date, a space or 'T', a time with an
 # optional fraction, and an optional 'Z' or +hh:mm / -hh:mm offset.
-OBSERVATION_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-_ZONED = r"(Z|[+-]\d{2}:\d{2})$"
+OBSERVATION_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONED = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -30,9 +30,11 @@ def parse_instant(text: Column) -> Column:
 def wall_clock(ts: Column, tz: str = "UTC") -> Column:
     """Wall-clock date and time (TIMESTAMP_NTZ) of an instant in zone ``tz``.
 
-    Daylight-saving rules of that date apply; the conversion happens once.
+    Daylight-saving rules of that date apply. The UTC wall clock is counted
+    from the epoch and converted once, so the session time zone plays no part.
     """
-    return F.convert_timezone(None, F.lit(tz), ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch))
 
 
 def utc_date(ts: Column) -> Column:

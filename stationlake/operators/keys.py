@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import day_start, utc_date
+from ..session import materialize
 
 # Rows per block in :func:`sequence`; bounds the rows any one window task sorts.
 BLOCK_ROWS = 1 << 16
@@ -83,6 +84,27 @@ def sequence(
     return out.drop(blk, "_off", *lead)
 
 
+def places(df: DataFrame, order: list[Column], out_col: str = "pos") -> DataFrame:
+    """Number rows 1, 2, 3, ... in the given order, which must be total.
+
+    Rows are range-partitioned and sorted in their partitions; only the size
+    of each partition is summed up in one place. The sorted rows are written
+    once, so that sizes and rows come from one partitioning.
+    """
+    at = F.monotonically_increasing_id()
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_at", at), "sorted")
+    # The id counts a partition's rows in its low 33 bits and the partitions above them.
+    part = F.shiftright("_at", 33).alias("_part")
+    sizes = ranged.groupBy(part).count()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_part"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1
+    return ranged.join(offsets, F.shiftright("_at", 33) == F.col("_part")).select(
+        place.cast("long").alias(out_col), *df.columns
+    )
+
+
 def stored_days(fecha: DataFrame) -> DataFrame:
     """The id each stored date resolves to: the highest id on that date."""
     return (

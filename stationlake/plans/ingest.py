@@ -31,8 +31,6 @@ from ..operators import keys, readings
 from ..session import checkpoint_dir, materialize, prepare
 from ..sources import feed, store
 
-REJECTS_TABLE = "rejects"
-
 
 @dataclass
 class IngestPlan:
@@ -43,6 +41,8 @@ class IngestPlan:
     slot_map: DataFrame  # fk_fecha, momento, fk_momento
     new_slots: DataFrame  # momentos rows to append
     readings: DataFrame  # one row per accepted feature, READING_COLUMNS
+    max_ids: dict[str, int]  # highest stored id of each family table
+    id_shift: dict[str, int]  # per family table: how far its ids lie above the readings' ids
     rejects: DataFrame  # poll_name, feature_pos, fetched_at, reason, raw
 
 
@@ -56,7 +56,7 @@ def plan_ingest(
     fecha: DataFrame,
     momentos: DataFrame,
     estacion: DataFrame,
-    max_reading_id: int,
+    max_ids: dict[str, int],
     *,
     keep_zero: bool = False,
     local_tz: str = "UTC",
@@ -85,7 +85,8 @@ def plan_ingest(
     validated = readings.drop_helpers(readings.validate(readings.lookup_stations(parsed, estacion)))
     validated = _materialize(validated, materialize, "features")
 
-    accepted = validated.where(F.col("reason").isNull()).join(
+    # The raw text stays behind; only typed columns are numbered and stored.
+    accepted = validated.where(F.col("reason").isNull()).drop("properties", "coordinates").join(
         poll_days.select("poll_name", F.col("id_fecha").alias("fk_fecha")), "poll_name", "inner"
     )
     numbered = keys.sequence(
@@ -102,7 +103,7 @@ def plan_ingest(
     slot_map, new_slots = keys.resolve_slots(numbered, momentos, max_momento)
 
     rows = numbered.join(slot_map, ["fk_fecha", "momento"], "inner").withColumn(
-        "id", (F.col("seq") + F.lit(max_reading_id)).cast("long")
+        "id", (F.col("seq") + F.lit(max_ids["vientos"])).cast("long")
     )
     reading_rows = rows.select(*schemas.READING_COLUMNS)
     rejects = validated.where(F.col("reason").isNotNull()).select(
@@ -116,13 +117,16 @@ def plan_ingest(
         slot_map=slot_map,
         new_slots=new_slots,
         readings=reading_rows,
+        max_ids=max_ids,
+        id_shift={n: max(0, m - max_ids["vientos"]) for n, m in max_ids.items()},
         rejects=rejects,
     )
 
 
-def family_rows(reading_rows: DataFrame, name: str) -> DataFrame:
+def family_rows(plan: IngestPlan, name: str) -> DataFrame:
+    """The rows one family table gets: ids follow the readings', always above the table's own stored ids."""
     cols = [f.name for f in schemas.STORE[name].fields]
-    return reading_rows.select(*cols)
+    return plan.readings.withColumn("id", F.col("id") + F.lit(plan.id_shift[name])).select(*cols)
 
 
 def plan_from_store(
@@ -146,7 +150,7 @@ def plan_from_store(
         s["fecha"],
         s["momentos"],
         s["estacion"],
-        store.stored_max_reading_id(spark, store_root, exclude_batch),
+        store.stored_max_ids(spark, store_root, exclude_batch),
         keep_zero=keep_zero,
         local_tz=local_tz,
         materialize=materialize,
@@ -160,27 +164,28 @@ def commit(plan: IngestPlan, store_root: str, batch_id: str) -> None:
     and reuses their ids; readings and rejects replace the batch's own
     partitions. Replaying a batch therefore adds nothing.
     """
+    store.refuse_plain_tables(plan.readings.sparkSession, store_root)
     store.append_rows(plan.new_days, store_root, "fecha")
     store.append_rows(plan.new_slots, store_root, "momentos")
     _mark(plan, store_root, batch_id)
     for name in store.FACT_TABLES:
-        store.write_fact_batch(family_rows(plan.readings, name), store_root, name, batch_id)
+        store.write_fact_batch(family_rows(plan, name), store_root, name, batch_id)
     store.write_fact_batch(plan.readings, store_root, store.READINGS_TABLE, batch_id)
     (
         plan.rejects.withColumn(store.BATCH_COLUMN, F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(store.BATCH_COLUMN)
-        .parquet(store.table_path(store_root, REJECTS_TABLE))
+        .parquet(store.table_path(store_root, store.REJECTS_TABLE))
     )
 
 
 def _mark(plan: IngestPlan, store_root: str, batch_id: str) -> None:
-    """Record the batch's highest reading id before its rows are written."""
-    top = plan.readings.agg(F.max("id").alias("m")).first()["m"]
-    if top is None:
-        top = 0
-    store.record_max_id(plan.readings.sparkSession, store_root, "vientos", batch_id, top)
+    """Record the batch's highest ids before its rows are written."""
+    n = plan.numbered.agg(F.max("seq")).first()[0]
+    if n is not None:
+        tops = {name: plan.max_ids["vientos"] + shift + n for name, shift in plan.id_shift.items()}
+        store.record_max_ids(plan.numbered.sparkSession, store_root, batch_id, tops)
 
 
 def ingest(
@@ -201,7 +206,7 @@ def ingest(
 
 
 def read_rejects(spark: SparkSession, store_root: str) -> DataFrame:
-    return spark.read.schema(schemas.REJECTS).parquet(store.table_path(store_root, REJECTS_TABLE))
+    return spark.read.schema(schemas.REJECTS).parquet(store.table_path(store_root, store.REJECTS_TABLE))
 
 
 # Queries over a folder holding both the feed tables and a store export.
@@ -219,7 +224,7 @@ def ingest_readings_keep_zero(spark: SparkSession, root: str) -> DataFrame:
 
 def day_get_or_create(spark: SparkSession, root: str) -> DataFrame:
     """The day id every reading poll is filed under, and whether it is new."""
-    return plan_from_store(spark, root, root, materialize=True).poll_days
+    return _poll_days(spark, root, root)
 
 
 def slot_first_writer(spark: SparkSession, root: str) -> DataFrame:
@@ -274,7 +279,7 @@ def families_with_feed(spark: SparkSession, root: str, keep_zero: bool = False)
     plan = plan_from_store(spark, root, root, keep_zero=keep_zero, materialize=True)
     out = {}
     for name in store.FACT_TABLES:
-        out[name] = store.read_table(spark, root, name).unionByName(family_rows(plan.readings, name))
+        out[name] = store.read_table(spark, root, name).unionByName(family_rows(plan, name))
     return out
 
 
@@ -292,6 +297,13 @@ def feed_current_conditions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _poll_days(spark: SparkSession, feed_root: str, store_root: str) -> DataFrame:
+    """Days of all reading polls, from the poll log and the day table alone."""
+    fecha = store.read_table(spark, store_root, "fecha")
+    polls = feed.polls_of(feed.read_polls(spark, feed_root), feed.READING_FEED)
+    return keys.resolve_days(polls, fecha, store.max_id(fecha, "id_fecha"))
+
+
 def append_new_days(spark: SparkSession, feed_root: str, store_root: str) -> DataFrame:
     """Append a day row for every UTC fetch date of a reading poll that the store lacks.
 
@@ -301,10 +313,7 @@ def append_new_days(spark: SparkSession, feed_root: str, store_root: str) -> Dat
     appended.
     """
     prepare(spark)
-    fecha = store.read_table(spark, store_root, "fecha")
-    polls = feed.polls_of(feed.read_polls(spark, feed_root), feed.READING_FEED)
-    days = keys.resolve_days(polls, fecha, store.max_id(fecha, "id_fecha"))
-    new = materialize(keys.new_day_rows(days), "days")
+    new = materialize(keys.new_day_rows(_poll_days(spark, feed_root, store_root)), "days")
     store.append_rows(new, store_root, "fecha")
     return new
 
@@ -312,7 +321,7 @@ def append_new_days(spark: SparkSession, feed_root: str, store_root: str) -> Dat
 def append_wind_batch(spark: SparkSession, feed_root: str, store_root: str, batch_id: str) -> DataFrame:
     """Write the wind rows of the feed's ingest as batch ``batch_id``; rewriting the batch replaces it."""
     plan = plan_from_store(spark, feed_root, store_root, exclude_batch=batch_id)
-    rows = family_rows(plan.readings, "vientos")
+    rows = family_rows(plan, "vientos")
     _mark(plan, store_root, batch_id)
     store.write_fact_batch(rows, store_root, "vientos", batch_id)
     return rows

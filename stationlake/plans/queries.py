@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions.defaults import number_default, text_default
 from ..operators import joins, latest
-from ..operators.keys import sequence
+from ..operators.keys import places, sequence
 from ..session import prepare
 from ..sources import store
 
@@ -341,12 +342,50 @@ def latest_day(spark: SparkSession, root: str) -> DataFrame:
     return f.orderBy(F.desc("id_fecha")).limit(1)
 
 
+def _by_name(stations: DataFrame, collation: str | None = None) -> DataFrame:
+    """Stations with their place by name, in code-point order or that of a language; NULL last, ties by id."""
+    name = F.collate("nombre_estacion", collation) if collation else F.col("nombre_estacion")
+    return places(stations, [name.asc_nulls_last(), F.col("id_estacion").asc()])
+
+
 def station_name_sort(spark: SparkSession, root: str) -> DataFrame:
     """Every station with its 1-based place in name order (NULL names last, ties by id)."""
     (e,) = _store(spark, root, "estacion")
-    s = e.select("id_estacion", "nombre_estacion", F.col("nombre_estacion").isNull().alias("_null_name"))
-    ranked = sequence(s, order_cols=["_null_name", "nombre_estacion"], pos_col="id_estacion", out_col="pos")
-    return ranked.select("pos", "id_estacion", "nombre_estacion")
+    return _by_name(e.select("id_estacion", "nombre_estacion"))
+
+
+def station_directory(spark: SparkSession, root: str, collation: str = "es") -> DataFrame:
+    """All stations with place and position, in a language's alphabetical order (Spanish by default)."""
+    e, u, j = _store(spark, root, "estacion", "ubicacion_estacion", "jurisdiccion_estacion")
+    placed = _by_name(
+        e.select("id_estacion", "nombre_estacion", "fk_ubicacion_estacion", "fk_jurisdiccion_estacion"), collation
+    )
+    return (
+        placed.join(u, placed["fk_ubicacion_estacion"] == u["id_ubicacion_estacion"], "left")
+        .join(j, placed["fk_jurisdiccion_estacion"] == j["id_jurisdiccion_estacion"], "left")
+        .select(
+            "pos", "id_estacion", "nombre_estacion", "comuna", "provincia", "region", "latitud", "longitud", "altura"
+        )
+    )
+
+
+def store_sql_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the store's tables as SQL views and count every column's rows and filled rows through them."""
+    store.register_views(spark, root)
+    profiles = []
+    for name, schema in schemas.STORE.items():
+        filled = ", ".join(f"count({f.name}) AS {f.name}" for f in schema.fields)
+        columns = ", ".join(
+            f"struct('{f.name}' AS column_name, {i} AS position, '{f.dataType.simpleString()}' AS column_type, "
+            f"{f.name} AS n_filled)"
+            for i, f in enumerate(schema.fields, 1)
+        )
+        profiles.append(
+            f"SELECT '{name}' AS view_name, n_rows, inline(array({columns})) "
+            f"FROM (SELECT count(*) AS n_rows, {filled} FROM {name})"
+        )
+    found = spark.sql(" UNION ALL ".join(profiles))
+    return found.select("view_name", "column_name", "position", "column_type", "n_rows", "n_filled")
 
 
 def slot_row_number(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions import coords as C
 from ..operators.keys import sequence
@@ -34,12 +35,16 @@ LOAD_COLUMNS = [
     "numero_region",
 ]
 STATION_REJECTS_TABLE = "station_rejects"
+# Feed features already dealt with by a load, rejected ones included.
+LOADED_TABLE = "station_features"
+LOADED = "poll_name string, feature_pos long"
 
 
 @dataclass
 class StationLoad:
     stations: DataFrame  # LOAD_COLUMNS, one row per added station
     rejects: DataFrame  # poll_name, feature_pos, fetched_at, reason, raw
+    features: DataFrame  # poll_name, feature_pos of every feature looked at
 
 
 def reject_reason() -> F.Column:
@@ -68,9 +73,13 @@ def plan_station_load(
     ubicacion: DataFrame,
     jurisdiccion: DataFrame,
     skip_existing: bool = False,
+    loaded: DataFrame | None = None,
 ) -> StationLoad:
     """Plan the station load.
 
+    Features listed in ``loaded`` (poll and position) were dealt with by an
+    earlier load and are left out, whether they have a code or not.
+
     With ``skip_existing`` a feature whose code is already stored is
     skipped, and so is a later feature repeating a code added in the same
     run (the first in arrival order wins); features without a code are
@@ -82,6 +91,8 @@ def plan_station_load(
     # ``invalid`` flag would otherwise be pushed below the poll join and the
     # deduplication, re-parsing every feature's JSON once per reference.
     attrs = materialize(station_attributes(feed.station_features(polls, features)), "station-features")
+    if loaded is not None:
+        attrs = attrs.join(loaded, ["poll_name", "feature_pos"], "left_anti")
     accepted = attrs.where(~F.col("invalid"))
     rejects = attrs.where(F.col("invalid")).select(
         "poll_name", "feature_pos", "fetched_at", reject_reason().alias("reason"), F.col("properties").alias("raw")
@@ -111,12 +122,18 @@ def plan_station_load(
         (rank + F.lit(m_jur)).cast("long").alias("id_jurisdiccion_estacion"),
         *LOAD_COLUMNS[3:],
     )
-    return StationLoad(stations=stations, rejects=rejects)
+    return StationLoad(stations=stations, rejects=rejects, features=attrs.select("poll_name", "feature_pos"))
 
 
 def _load_from(spark: SparkSession, feed_root: str, store_root: str, skip_existing: bool) -> StationLoad:
     prepare(spark)
     s = store.read_store(spark, store_root, ["estacion", "ubicacion_estacion", "jurisdiccion_estacion"])
+    loaded = None
+    if skip_existing:
+        try:
+            loaded = spark.read.schema(LOADED).parquet(store.table_path(store_root, LOADED_TABLE)).distinct()
+        except AnalysisException:
+            pass  # no load has been recorded yet
     return plan_station_load(
         feed.read_polls(spark, feed_root),
         feed.read_features(spark, feed_root),
@@ -124,6 +141,7 @@ def _load_from(spark: SparkSession, feed_root: str, store_root: str, skip_existi
         s["ubicacion_estacion"],
         s["jurisdiccion_estacion"],
         skip_existing=skip_existing,
+        loaded=loaded,
     )
 
 
@@ -131,9 +149,12 @@ def commit_station_load(load: StationLoad, store_root: str) -> DataFrame:
     """Append locations, then jurisdictions, then stations pointing at both; write rejects.
 
     The planned rows are checkpointed first, so the appends do not re-read
-    the tables they extend.
+    the tables they extend. The features looked at are recorded last, for
+    later loads to skip.
     """
     rows = materialize(load.stations, "stations")
+    features = materialize(load.features, "station-features")
+    rejects = materialize(load.rejects, "station-rejects")
     store.append_rows(
         rows.select(F.col("id_ubicacion_estacion"), "latitud", "longitud", "altura"), store_root, "ubicacion_estacion"
     )
@@ -153,7 +174,8 @@ def commit_station_load(load: StationLoad, store_root: str) -> DataFrame:
         store_root,
         "estacion",
     )
-    load.rejects.write.mode("append").parquet(store.table_path(store_root, STATION_REJECTS_TABLE))
+    rejects.write.mode("append").parquet(store.table_path(store_root, STATION_REJECTS_TABLE))
+    features.write.mode("append").parquet(store.table_path(store_root, LOADED_TABLE))
     return rows
 
 

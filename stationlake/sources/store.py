@@ -22,6 +22,8 @@ FACT_TABLES = ("vientos", "humedad", "temperatura")
 # The wide reading table (every reading column plus its origin in the feed).
 READINGS_TABLE = "readings"
 BATCHED_TABLES = FACT_TABLES + (READINGS_TABLE,)
+# Features the ingest refused, with their reason and raw text.
+REJECTS_TABLE = "rejects"
 TABLES = {**schemas.STORE, READINGS_TABLE: schemas.READINGS}
 BATCH_COLUMN = "batch_id"
 FACT_PARTITIONS = ("fk_fecha", BATCH_COLUMN)
@@ -111,6 +113,32 @@ def append_rows(df: DataFrame, root: str, name: str) -> None:
     df.select(*cols).hint("rebalance").write.mode("append").parquet(table_path(root, name))
 
 
+def _files(spark: SparkSession, path: str) -> list | None:
+    """What lies at a path: a file, or a folder's entries; None if there is nothing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return list(fs.listStatus(where)) if fs.exists(where) else None
+
+
+def _plain_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a file, or has data files of its own beside any partition folders."""
+    return any(f.isFile() and not f.getPath().getName().startswith(("_", ".")) for f in _files(spark, path) or ())
+
+
+def refuse_plain_tables(spark: SparkSession, root: str) -> None:
+    """Stop before anything is written to a store whose reading tables are plain exports.
+
+    Partition folders beside plain files would hide the rows in those files
+    from every later read.
+    """
+    for name in BATCHED_TABLES:
+        if _plain_files(spark, table_path(root, name)):
+            raise ValueError(
+                f"table {name} in {root} is a plain export, to which no batch can be added; "
+                "bring the export into a new store with import_store and write there"
+            )
+
+
 def write_fact_batch(df: DataFrame, root: str, name: str, batch_id: str) -> None:
     """Write one batch of fact rows, replacing what an earlier run of the same batch wrote.
 
@@ -118,6 +146,7 @@ def write_fact_batch(df: DataFrame, root: str, name: str, batch_id: str) -> None
     a few files instead of one from every task; adaptive execution splits a
     day that holds a large share of the batch across several tasks.
     """
+    refuse_plain_tables(df.sparkSession, root)
     cols = [f.name for f in TABLES[name].fields]
     (
         df.select(*cols)
@@ -130,10 +159,10 @@ def write_fact_batch(df: DataFrame, root: str, name: str, batch_id: str) -> None
     )
 
 
-def record_max_id(spark: SparkSession, root: str, name: str, batch_id: str, value: int) -> None:
-    """Record the highest id batch ``batch_id`` wrote to ``name``; rewriting the batch replaces the mark."""
+def record_max_ids(spark: SparkSession, root: str, batch_id: str, values: dict[str, int]) -> None:
+    """Record the highest id batch ``batch_id`` wrote to each table; rewriting the batch replaces its marks."""
     (
-        spark.createDataFrame([(name, int(value), batch_id)], ID_MARKS)
+        spark.createDataFrame([(name, int(value), batch_id) for name, value in values.items()], ID_MARKS)
         .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -142,35 +171,52 @@ def record_max_id(spark: SparkSession, root: str, name: str, batch_id: str, valu
     )
 
 
-def stored_max_reading_id(spark: SparkSession, root: str, exclude_batch: str | None = None) -> int:
-    """Highest reading id stored, not counting batch ``exclude_batch``.
+def stored_max_ids(spark: SparkSession, root: str, exclude_batch: str | None = None) -> dict[str, int]:
+    """Highest id stored in each reading table, not counting batch ``exclude_batch``.
 
-    Stores written by this library keep a mark per batch, recorded before
+    Stores written by this library keep marks per batch, recorded before
     the batch's fact rows, so this reads one small table instead of the
-    wind history; a crash between mark and rows leaves at most a gap in the
-    ids, never a repeat. Stores without marks are scanned.
+    reading history; a crash between marks and rows leaves at most a gap in
+    the ids, never a repeat. A table without a mark of another batch is
+    scanned.
     """
     batch = F.col(BATCH_COLUMN)
     keep = batch.isNull() | (batch != exclude_batch) if exclude_batch is not None else F.lit(True)
     try:
         marks = spark.read.schema(ID_MARKS).parquet(table_path(root, ID_MARKS_TABLE))
+        found = {r[0]: r[1] for r in marks.where(keep).groupBy("table_name").agg(F.max("max_id")).collect()}
     except AnalysisException:
-        vientos = read_table(spark, root, "vientos", with_batch=True)
-        return max_id(vientos.where(keep), "id")
-    return max_id(marks.where((F.col("table_name") == "vientos") & keep), "max_id")
+        found = {}
+    for name in FACT_TABLES:
+        if found.get(name) is None:
+            found[name] = max_id(read_table(spark, root, name, with_batch=True).where(keep), "id")
+    return found
 
 
 def import_table(df: DataFrame, root: str, name: str) -> None:
     """Write an existing export of a table into a store in this library's layout."""
     if name in FACT_TABLES:
         write_fact_batch(df, root, name, IMPORT_BATCH)
-        if name == "vientos":
-            record_max_id(df.sparkSession, root, name, IMPORT_BATCH, max_id(df, "id"))
     else:
         cols = [f.name for f in schemas.STORE[name].fields]
         df.select(*cols).write.mode("overwrite").parquet(table_path(root, name))
 
 
+def import_store(spark: SparkSession, export: str, root: str) -> None:
+    """Bring a whole database export into a new store at ``root``, every row with its ids and values unchanged."""
+    for name in schemas.STORE:
+        if _files(spark, table_path(root, name)) is not None:
+            raise ValueError(f"{root} already has a table {name}; an export is imported into a new store")
+    for name in schemas.STORE:
+        import_table(read_table(spark, export, name), root, name)
+
+
+def register_views(spark: SparkSession, root: str) -> None:
+    """Open the store to SQL: each table becomes a temporary view under its own name, with its declared types."""
+    for name in schemas.STORE:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.STORE[name])
 
@@ -178,7 +224,8 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def reset_store(spark: SparkSession, root: str) -> None:
     """Empty all eight tables, children before parents, keeping their schemas.
 
-    Each table is overwritten by an empty typed frame; ids handed out after a
+    The wide reading table and the rejects, where the store has them, are
+    emptied too. Each table is overwritten by an empty typed frame; ids handed out after a
     reset start again at 1, since they continue from the stored maximum.
     """
     (
@@ -188,6 +235,16 @@ def reset_store(spark: SparkSession, root: str) -> None:
         .partitionBy(BATCH_COLUMN)
         .parquet(table_path(root, ID_MARKS_TABLE))
     )
+    for name, columns, partitions in (
+        (READINGS_TABLE, _read_schema(READINGS_TABLE), FACT_PARTITIONS),
+        (REJECTS_TABLE, schemas.REJECTS, (BATCH_COLUMN,)),
+    ):
+        path = table_path(root, name)
+        if _files(spark, path) is not None:
+            rows = spark.createDataFrame([], columns)
+            if BATCH_COLUMN not in rows.columns:
+                rows = rows.withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
     for name in schemas.RESET_ORDER:
         empty = empty_table(spark, name)
         if name in FACT_TABLES:

@@ -53,7 +53,7 @@ def ingest_micro_batch(
         s["fecha"],
         s["momentos"],
         s["estacion"],
-        store.stored_max_reading_id(spark, store_root, batch_id),
+        store.stored_max_ids(spark, store_root, batch_id),
         keep_zero=keep_zero,
         local_tz=local_tz,
         arrival="landed_at",

@@ -73,7 +73,7 @@ def _landing_order_ingest(spark, base):
         s["fecha"],
         s["momentos"],
         s["estacion"],
-        0,
+        {"vientos": 0, "humedad": 0, "temperatura": 0},
         arrival="landed_at",
         materialize=False,
     )

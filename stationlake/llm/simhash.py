@@ -131,6 +131,7 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
         for key, fp, ids in _whole_keys(batches):
             if not len(key):
                 continue
+            fp = fp.view(np.uint64)
             starts = np.flatnonzero(np.diff(key, prepend=key[0] - 1))
             sizes = np.diff(starts, append=len(key))
             pairs = starts[sizes == 2]

@@ -147,9 +147,9 @@ def fit(sample: list[tuple[str, int]], rate: float | None = None) -> Model:
     another. Without toxic or without ordinary texts, every text gets about
     the share of toxic ones in the sample (0 for an empty sample) as its score.
     """
-    train = [s for i, s in enumerate(sample) if i % 3]
-    held = sample[::3]
-    toxic, ordinary = ([t for t, y in train if bool(y) == want] for want in (True, False))
+    by_label = [[(t, y) for t, y in sample if bool(y) == want] for want in (True, False)]
+    toxic, ordinary = ([t for i, (t, _) in enumerate(rows) if i % 3] for rows in by_label)
+    held = [row for rows in by_label for row in rows[::3]]
     model = Model(b"", b"")
     if toxic and ordinary:
         prose = [t.lower().encode()[i : i + 400] for t in ordinary for i in range(0, min(len(t), 4000), 400)]

@@ -183,7 +183,8 @@ def resolve_slots(accepted: DataFrame, momentos: DataFrame, max_momento: int) ->
     owned by that feature's station.
     """
     writers = first_writers(accepted)
-    stored = stored_slots(momentos)
+    # Only slots of the readings' own days matter, not the whole slot history.
+    stored = stored_slots(momentos.join(writers.select("fk_fecha").distinct(), "fk_fecha", "left_semi"))
     new = sequence(
         writers.join(stored, ["fk_fecha", "momento"], "left_anti"),
         order_cols=[],

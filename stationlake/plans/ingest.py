@@ -97,10 +97,10 @@ def plan_ingest(
     )
     numbered = _materialize(numbered, materialize, "accepted")
 
-    # Left lazy on purpose: evaluated again after the slot append, the stored
-    # slots carry the same ids and the new-slot set comes out empty, so the
-    # mapping the readings get is the same either way.
+    # Written once: every output joins this small map, also after its new slots are appended to the store.
     slot_map, new_slots = keys.resolve_slots(numbered, momentos, max_momento)
+    slot_map = _materialize(slot_map, materialize, "slots")
+    new_slots = _materialize(new_slots, materialize, "new-slots")
 
     rows = numbered.join(slot_map, ["fk_fecha", "momento"], "inner").withColumn(
         "id", (F.col("seq") + F.lit(max_ids["vientos"])).cast("long")

@@ -38,16 +38,13 @@ from stationlake.session import materialize
 
 LENGTH = 200
 ANCHOR = 32
-# Passages of one anchor sorted together.
-CHUNK = 8192
+# Passages of one anchor sorted together at most, about 12 MB of them. Larger chunks leave less to match between them.
+CHUNK = 1 << 15
 # Passages of several anchors sorted together, about.
 COLLECTION = 8192
-# Share of documents sampled for common anchors, how often one must occur there, how many are listed at most,
-# and over how many groups the rows of each are spread.
+# Share of documents sampled for common anchors, and how many of them are spread over tasks at most.
 SAMPLE = 0.01
-COMMON = 32
 MOST_COMMON = 1000
-SPREAD = 256
 # Bytes of a text hashed at a time.
 STRETCH = 1 << 19
 PLACE_BITS = 20
@@ -130,8 +127,14 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], [*columns])
 
 
-def _find_anchors(length: int, k: int, common: np.ndarray) -> Callable[[Batches], Batches]:
-    """Every anchor of every text: ``(anchor, spread, id, print, at)``; ``spread`` is 0 but for common anchors."""
+def _find_anchors(length: int, k: int, common: dict[int, int]) -> Callable[[Batches], Batches]:
+    """Every anchor of every text: ``(anchor, spread, id, print, at)``.
+
+    ``common`` maps very common anchors to the number of groups their rows
+    are spread over, numbered from 1; ``spread`` is 0 for all others.
+    """
+    listed = np.array(sorted(common), np.int64)
+    groups = np.array([common[a] for a in sorted(common)], np.int64)
 
     def find(batches: Batches) -> Batches:
         finder = Anchors(length, k)
@@ -141,10 +144,13 @@ def _find_anchors(length: int, k: int, common: np.ndarray) -> Callable[[Batches]
             anchor = np.concatenate([h for _, h in found]).view(np.int64)
             at = np.concatenate([p for p, _ in found])
             # Where a row goes depends on its text alone, so a task that runs again sends it to the same place.
-            place = part.column("print").take(row).to_numpy() + at
+            spread = np.zeros(len(anchor), np.int64)
+            if len(hot := np.flatnonzero(np.isin(anchor, listed))):
+                place = part.column("print").take(row).to_numpy()[hot] + at[hot]
+                spread[hot] = 1 + place % groups[np.searchsorted(listed, anchor[hot])]
             yield _batch(
                 anchor=anchor,
-                spread=np.where(np.isin(anchor, common), 1 + place % SPREAD, 0),
+                spread=spread,
                 id=part.column("id").take(row),
                 print=part.column("print").take(row),
                 at=at,
@@ -296,9 +302,10 @@ def repeated_spans(rows: DataFrame, *, length: int = LENGTH, k: int = ANCHOR, ch
     """
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"anchor long, spread long, id {kind}, print long, at long"
-    sampled = rows.sample(SAMPLE, seed=1).mapInArrow(_find_anchors(length, k, np.empty(0, np.int64)), schema)
-    often = sampled.groupBy("anchor").count().where(F.col("count") >= COMMON).orderBy(F.desc("count"), "anchor")
-    common = np.array([r["anchor"] for r in often.limit(MOST_COMMON).collect()], np.int64)
+    sampled = rows.sample(SAMPLE, seed=1).mapInArrow(_find_anchors(length, k, {}), schema)
+    chunks = F.ceil(F.col("count") / F.lit(SAMPLE * chunk))
+    often = sampled.groupBy("anchor").count().select("anchor", chunks.alias("chunks")).where("chunks > 1")
+    common = dict(often.orderBy(F.desc("chunks"), "anchor").limit(MOST_COMMON).collect())
     places = (
         rows.mapInArrow(_find_anchors(length, k, common), schema)
         .repartition("anchor", "spread")

@@ -83,12 +83,10 @@ def _covered(texts: list[str | None], length: int) -> list[tuple[int, str]]:
     return out
 
 
-@pytest.mark.parametrize("chunk, common", [(repeats.CHUNK, repeats.COMMON), (4, 2)])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, chunk, common):
-    """Also with every anchor dealt out in small chunks, as very common ones are."""
-    if chunk != repeats.CHUNK:
-        monkeypatch.setattr(repeats, "SAMPLE", 0.99)
-        monkeypatch.setattr(repeats, "COMMON", common)
+@pytest.mark.parametrize("chunk, sample", [(repeats.CHUNK, repeats.SAMPLE), (4, repeats.SAMPLE), (4, 0.99)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, chunk, sample):
+    """Also with common anchors dealt out in small chunks, expected from a sample or not."""
+    monkeypatch.setattr(repeats, "SAMPLE", sample)
     texts = _texts()
     rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("print", F.xxhash64("text"))
     spans = repeats.repeated_spans(rows.select("id", "print", "text"), length=200, chunk=chunk).collect()

@@ -198,6 +198,7 @@ def ingest(
     local_tz: str = "UTC",
 ) -> IngestPlan:
     """Ingest the feed tables at ``feed_root`` into the store at ``store_root`` as batch ``batch_id``."""
+    store.refuse_plain_tables(spark, store_root)
     plan = plan_from_store(
         spark, feed_root, store_root, keep_zero=keep_zero, local_tz=local_tz, exclude_batch=batch_id
     )

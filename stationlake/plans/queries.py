@@ -342,7 +342,7 @@ def latest_day(spark: SparkSession, root: str) -> DataFrame:
     return f.orderBy(F.desc("id_fecha")).limit(1)
 
 
-def _by_name(stations: DataFrame, collation: str | None = None) -> DataFrame:
+def by_name(stations: DataFrame, collation: str | None = None) -> DataFrame:
     """Stations with their place by name, in code-point order or that of a language; NULL last, ties by id."""
     name = F.collate("nombre_estacion", collation) if collation else F.col("nombre_estacion")
     return places(stations, [name.asc_nulls_last(), F.col("id_estacion").asc()])
@@ -351,13 +351,13 @@ def _by_name(stations: DataFrame, collation: str | None = None) -> DataFrame:
 def station_name_sort(spark: SparkSession, root: str) -> DataFrame:
     """Every station with its 1-based place in name order (NULL names last, ties by id)."""
     (e,) = _store(spark, root, "estacion")
-    return _by_name(e.select("id_estacion", "nombre_estacion"))
+    return by_name(e.select("id_estacion", "nombre_estacion"))
 
 
 def station_directory(spark: SparkSession, root: str, collation: str = "es") -> DataFrame:
     """All stations with place and position, in a language's alphabetical order (Spanish by default)."""
     e, u, j = _store(spark, root, "estacion", "ubicacion_estacion", "jurisdiccion_estacion")
-    placed = _by_name(
+    placed = by_name(
         e.select("id_estacion", "nombre_estacion", "fk_ubicacion_estacion", "fk_jurisdiccion_estacion"), collation
     )
     return (

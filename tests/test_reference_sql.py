@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
-from stationlake.plans import audits, audits_sql, feed_queries, feed_sql, ingest, ingest_sql, queries, queries_sql, stations
+from stationlake.plans import audits, audits_sql, feed_queries, feed_sql, history, history_sql
+from stationlake.plans import ingest, ingest_sql, queries, queries_sql, stations
 from support import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
@@ -35,6 +36,8 @@ CASES = [
     ("slot_row_number", queries.slot_row_number, queries_sql.SLOT_ROW_NUMBER_SQL, False),
     ("reading_nest", queries.reading_nest, queries_sql.READING_NEST_SQL, False),
     ("recent_readings", queries.recent_readings, queries_sql.RECENT_READINGS_SQL, False),
+    ("reading_history", history.reading_history, history_sql.READING_HISTORY_SQL, False),
+    ("forecast_check", history.forecast_check, history_sql.FORECAST_CHECK_SQL, False),
     ("primary_key_audit", audits.primary_key_audit, audits_sql.PRIMARY_KEY_AUDIT_SQL, False),
     ("foreign_key_audit", audits.foreign_key_audit, audits_sql.FOREIGN_KEY_AUDIT_SQL, False),
     ("store_integrity_audit", audits.store_integrity_audit, audits_sql.STORE_INTEGRITY_AUDIT_SQL, False),

@@ -112,3 +112,14 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     assert [[m["item_id"] for m in r["matches"]] for r in found] == [[0], [1], [], [], [], [], [3, 4]]
     nothing = decontamination.find_items(docs_of(spark, texts), benchmark.limit(0)).collect()
     assert all(r["matches"] == [] for r in nothing)
+
+
+def test_whole_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(4)
+    fresh = lambda n: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)]
+    items = [" ".join(fresh(30)) for _ in range(3000)]
+    copied = rng.sample(range(3000), 60)
+    texts = [" ".join([*fresh(rng.randrange(100)), items[i], *fresh(50)]) for i in copied]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_items(docs_of(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[m["item_id"] for m in r["matches"]] for r in found] == [[i] for i in copied]

@@ -96,11 +96,11 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     fresh = lambda n: [("".join(rng.choices(letters, k=7))) for _ in range(n)]
     items = [fresh(30) for _ in range(12)]
     reworded = [w if i % 5 else "other" for i, w in enumerate(items[1])]
-    unanswered = items[2][:20] + fresh(10)
+    unfinished = items[2][:20] + fresh(10)
     texts = [
         " ".join(fresh(200) + items[0] + fresh(200)),
         " ".join(fresh(90) + reworded + fresh(90)),
-        " ".join(fresh(90) + unanswered + fresh(90)),
+        " ".join(fresh(90) + unfinished + fresh(90)),
         " ".join(fresh(400)),
         None,
         "",
@@ -109,9 +109,15 @@ def test_benchmark_items_are_found_verbatim_and_paraphrased(spark):
     rows = [(i, " ".join(w)) for i, w in enumerate(items)] + [(90, None), (91, "too short")]
     benchmark = spark.createDataFrame(rows, "item_id long, text string")
     found = decontamination.find_items(docs_of(spark, texts), benchmark).orderBy("doc_id").collect()
-    assert [[m["item_id"] for m in r["matches"]] for r in found] == [[0], [1], [], [], [], [], [3, 4]]
+    assert [[m["item_id"] for m in r["matches"]] for r in found] == [[0], [1], [2], [], [], [], [3, 4]]
     nothing = decontamination.find_items(docs_of(spark, texts), benchmark.limit(0)).collect()
     assert all(r["matches"] == [] for r in nothing)
+    # The answer to item 2 is missing from its document; item 0 has its answer there, item 1 has none.
+    answers = {0: " ".join(items[0][-5:]), 2: " ".join(items[2][-5:])}
+    rows = [(i, " ".join(items[i]), answers.get(i)) for i in range(3)]
+    answered = spark.createDataFrame(rows, "item_id long, text string, answer string")
+    found = decontamination.find_items(docs_of(spark, texts[:3]), answered, answer_col="answer").orderBy("doc_id")
+    assert [[m["item_id"] for m in r["matches"]] for r in found.collect()] == [[0], [1], []]
 
 
 def test_whole_items_of_a_large_benchmark_are_found(spark):

@@ -129,3 +129,13 @@ def test_whole_items_of_a_large_benchmark_are_found(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontamination.find_items(docs_of(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [[m["item_id"] for m in r["matches"]] for r in found] == [[i] for i in copied]
+
+
+def test_long_items_are_found(spark):
+    rng = random.Random(6)
+    fresh = lambda n: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)]
+    items = [fresh(n) for n in (97, 600, 3000)]
+    texts = [" ".join(fresh(130) + item + fresh(70)) for item in items] + [" ".join(items[2][:1000])]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_items(docs_of(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[(m["item_id"], m["common"]) for m in r["matches"]] for r in found] == [[(0, 1)], [(1, 1)], [(2, 1)], []]

@@ -16,12 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 ALLOW, BLOCK = "allow", "block"
 
-# Terms that reject a URL on their own.
-STRICT_TERMS = ("camgirls", "escorts", "hentai", "porn", "porno", "redtube", "sexcam", "xvideos", "xxx", "youporn")
-# Terms that reject a URL only together.
+# Each entry lists the forms of one term. Terms that reject a URL on their own:
+STRICT_TERMS = (
+    "camgirl camgirls", "camsex sexcam sexcams", "cialis", "escorts", "hentai", "milf milfs",
+    "porn porno pornos pornography", "pornhub", "redtube", "viagra", "warez", "xhamster", "xnxx", "xvideos", "xxx",
+    "youporn",
+)
+# Terms that reject a URL only together: adult content, gambling, medicine and money offers, advertising, piracy.
 SOFT_TERMS = (
-    "adult", "bet", "betting", "bingo", "casino", "dating", "erotic", "fetish", "gambling", "jackpot",
-    "lingerie", "naked", "nude", "pills", "poker", "sex", "sexy", "slots", "torrent", "viagra", "warez",
+    "adult adults", "dating", "erotic erotica", "escort", "fetish fetishes", "lingerie", "naked", "nude nudes nudity",
+    "sex sexy sexual", "stripper strippers striptease", "swinger swingers", "webcam webcams",
+    "bet bets betting bettor bettors", "bingo", "blackjack", "bonus bonuses", "casino casinos",
+    "gamble gambler gamblers gambling", "jackpot jackpots", "lottery lotteries lotto", "poker", "prize prizes",
+    "roulette",
+    "slot slots", "wager wagers wagering",
+    "win wins winner winners winning",
+    "cheap cheaper cheapest", "discount discounts", "free freebie freebies", "loan loans", "payday",
+    "pharmacy pharmacies", "pill pills", "replica replicas", "spam spammer spammers spamming",
+    "ad ads advert adverts advertising", "affiliate affiliates", "banner banners", "clickbait", "popup popups",
+    "promo promos promotion promotions", "sponsor sponsored sponsors", "track tracker trackers tracking",
+    "crack cracked cracks", "keygen keygens", "torrent torrents",
 )
 SOFT_LIMIT = 2
 
@@ -65,25 +79,26 @@ class HostRules:
 
 
 class Vocabulary:
-    """Counts strict and different soft terms that stand in a URL as whole words."""
+    """Counts different strict and soft terms that stand in a URL as whole words; the forms of a term count once."""
 
     def __init__(self, strict: Sequence[str], soft: Sequence[str]):
         import ahocorasick
 
         self.terms = ahocorasick.Automaton()
-        for weight, words in (("soft", soft), ("strict", strict)):
-            for word in words:
-                self.terms.add_word(word.lower(), (word.lower(), weight))
+        for weight, terms in (("soft", soft), ("strict", strict)):
+            for term in terms:
+                for word in term.lower().split():
+                    self.terms.add_word(word, (len(word), term, weight))
         if len(self.terms):
             self.terms.make_automaton()
 
     def hits(self, url: str | None) -> tuple[int, int]:
         text = (url or "").lower()
         found: dict[str, set[str]] = {"strict": set(), "soft": set()}
-        for end, (word, weight) in self.terms.iter(text) if len(self.terms) else ():
-            start = end - len(word) + 1
+        for end, (length, term, weight) in self.terms.iter(text) if len(self.terms) else ():
+            start = end - length + 1
             if not text[start - 1 : start].isalnum() and not text[end + 1 : end + 2].isalnum():
-                found[weight].add(word)
+                found[weight].add(term)
         return len(found["strict"]), len(found["soft"])
 
 
@@ -99,7 +114,8 @@ def judge_urls(
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, strict_hits, soft_hits)`` for each URL.
 
-    ``rule`` is the host and path start of the rule that decided, else null.
+    An entry of ``strict`` or ``soft`` is one term, with its forms separated by
+    spaces. ``rule`` is the host and path start of the rule that decided, else null.
     A null URL, or one without ``://``, has an empty host and path; a null
     URL holds no terms and is allowed. Repeated rows are judged each; an
     empty table gives an empty result; further columns are ignored.

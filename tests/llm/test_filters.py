@@ -76,6 +76,12 @@ URLS = [
     ("http://x.org/sex-sex", "x.org", "/sex-sex", None, "allow"),
     ("http://x.org/essex/grapeporno", "x.org", "/essex/grapeporno", None, "allow"),
     ("http://x.org/porn", "x.org", "/porn", None, "block"),
+    ("http://x.org/bet-bets-betting", "x.org", "/bet-bets-betting", None, "allow"),
+    ("http://x.org/free-slots", "x.org", "/free-slots", None, "block"),
+    ("http://x.org/ads/tracker.js", "x.org", "/ads/tracker.js", None, "block"),
+    ("http://cheap-pharmacy.org/", "cheap-pharmacy.org", "/", None, "block"),
+    ("http://x.org/adult-education", "x.org", "/adult-education", None, "allow"),
+    ("http://x.org/free-software", "x.org", "/free-software", None, "allow"),
     ("http://net?porn", "net", "", None, "block"),
     ("no-scheme.net/a", "", "", None, "allow"),
     ("", "", "", None, "allow"),

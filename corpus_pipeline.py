@@ -23,10 +23,18 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    grouped = materialize(simhash.near_duplicates(docs), "groups")
-    extra = grouped.where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate documents, keep one row: the one with the smallest id.
+
+    Rows are told apart by a number of their own, so ids may repeat or be
+    null; a row without an id is kept only where its whole group has none.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    members = materialize(groups.join(rows.select("_row", "doc_id"), "_row"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    extra = members.join(kept, "_row", "left_anti").select("_row")
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

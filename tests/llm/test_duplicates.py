@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stationlake.llm import components, repeats, simhash
 from support import spark_rows
 
@@ -109,3 +110,14 @@ def test_removal_keeps_other_columns_and_whole_characters(spark):
     )
     assert sorted(rows, key=str) == [(1, "left", "éa"), (2, "right", "èb"), (None, None, "")]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_is_kept_whatever_the_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(str(rng.random()) for _ in range(80)) for _ in range(4))
+    rows = [(2, a), (1, a), (1, a), (None, a), (None, b), (None, b), (1, c), (7, d), (7, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (1, c), (7, d)])
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0

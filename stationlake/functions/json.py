@@ -26,13 +26,16 @@ def parse_properties(props: Column | str) -> Column:
     """Variant of the properties text when it is a JSON object, else NULL.
 
     Cut-off or otherwise unparseable text, arrays and scalars give NULL. The
-    text is parsed as the only element of a list, because the parser stops
-    after the first value and would not notice anything that follows it.
+    parser stops after the first value and would not notice anything that
+    follows it, so the text is parsed as the only element of a list, and also
+    as the only value of an object: text that closes the list itself does not
+    close the object.
     """
     props = F.col(props) if isinstance(props, str) else props
     one = F.try_parse_json(F.concat(F.lit("["), props, F.lit("]")))
     alone = F.try_variant_get(one, "$[1]", "variant").isNull()
-    return F.when(props.rlike(OBJECT_START) & alone, F.try_variant_get(one, "$[0]", "variant"))
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), props, F.lit("}"))).isNotNull()
+    return F.when(props.rlike(OBJECT_START) & alone & closed, F.try_variant_get(one, "$[0]", "variant"))
 
 
 def prop(v: Column, key: str) -> Column:

@@ -34,9 +34,7 @@ LOAD_COLUMNS = [
     "region",
     "numero_region",
 ]
-STATION_REJECTS_TABLE = "station_rejects"
-# Feed features already dealt with by a load, rejected ones included.
-LOADED_TABLE = "station_features"
+# Columns of the record of features already dealt with by a load.
 LOADED = "poll_name string, feature_pos long"
 
 
@@ -131,7 +129,7 @@ def _load_from(spark: SparkSession, feed_root: str, store_root: str, skip_existi
     loaded = None
     if skip_existing:
         try:
-            loaded = spark.read.schema(LOADED).parquet(store.table_path(store_root, LOADED_TABLE)).distinct()
+            loaded = spark.read.schema(LOADED).parquet(store.table_path(store_root, store.LOADED_TABLE)).distinct()
         except AnalysisException:
             pass  # no load has been recorded yet
     return plan_station_load(
@@ -174,8 +172,8 @@ def commit_station_load(load: StationLoad, store_root: str) -> DataFrame:
         store_root,
         "estacion",
     )
-    rejects.write.mode("append").parquet(store.table_path(store_root, STATION_REJECTS_TABLE))
-    features.write.mode("append").parquet(store.table_path(store_root, LOADED_TABLE))
+    rejects.write.mode("append").parquet(store.table_path(store_root, store.STATION_REJECTS_TABLE))
+    features.write.mode("append").parquet(store.table_path(store_root, store.LOADED_TABLE))
     return rows
 
 

@@ -24,6 +24,9 @@ READINGS_TABLE = "readings"
 BATCHED_TABLES = FACT_TABLES + (READINGS_TABLE,)
 # Features the ingest refused, with their reason and raw text.
 REJECTS_TABLE = "rejects"
+# Station-load features a load refused, and all features a load has dealt with, rejected ones included.
+STATION_REJECTS_TABLE = "station_rejects"
+LOADED_TABLE = "station_features"
 TABLES = {**schemas.STORE, READINGS_TABLE: schemas.READINGS}
 BATCH_COLUMN = "batch_id"
 FACT_PARTITIONS = ("fk_fecha", BATCH_COLUMN)
@@ -224,8 +227,9 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 def reset_store(spark: SparkSession, root: str) -> None:
     """Empty all eight tables, children before parents, keeping their schemas.
 
-    The wide reading table and the rejects, where the store has them, are
-    emptied too. Each table is overwritten by an empty typed frame; ids handed out after a
+    The wide reading table, the rejects and the record of loaded station
+    features, where the store has them, are emptied too, so the same feed can
+    be loaded again. Each table is overwritten by an empty typed frame; ids handed out after a
     reset start again at 1, since they continue from the stored maximum.
     """
     (
@@ -245,6 +249,12 @@ def reset_store(spark: SparkSession, root: str) -> None:
             if BATCH_COLUMN not in rows.columns:
                 rows = rows.withColumn(BATCH_COLUMN, F.lit(None).cast("string"))
             rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitions).parquet(path)
+    for name in (STATION_REJECTS_TABLE, LOADED_TABLE):
+        path = table_path(root, name)
+        if _files(spark, path) is not None:
+            # Their columns alone: the table itself is what gets overwritten.
+            columns = spark.read.parquet(path).schema
+            spark.createDataFrame([], columns).coalesce(1).write.mode("overwrite").parquet(path)
     for name in schemas.RESET_ORDER:
         empty = empty_table(spark, name)
         if name in FACT_TABLES:

@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-table folders.
-
-The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets comes from
-the TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
@@ -21,11 +17,6 @@ sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

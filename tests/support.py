@@ -1,4 +1,8 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same tables."""
+"""The test tables, and comparing a Spark result with DuckDB reference SQL over them.
+
+The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets comes from
+the TEST_DATA_DIR environment variable.
+"""
 
 from __future__ import annotations
 
@@ -23,6 +27,10 @@ TABLES = [
 ]
 
 
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 
-from conftest import data_dir
 from stationlake.operators.keys import sequence
 from stationlake.plans import feed_queries, ingest, queries
+from support import data_dir
 
 
 def _plan(df) -> str:

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
 from stationlake.plans import audits, audits_sql, feed_queries, feed_sql, history, history_sql
 from stationlake.plans import ingest, ingest_sql, queries, queries_sql, stations
-from support import assert_same_rows, duck_rows, spark_rows
+from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
 CASES = [
     # (name, query, reference SQL, compare in order)

@@ -7,12 +7,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from stationlake import schemas
 from stationlake.functions import json as J
 from stationlake.functions import time as clock
 from stationlake.plans import ingest, queries, stations
 from stationlake.sources import store
+from support import data_dir
 
 
 def test_a_plain_export_takes_no_batches(spark):
@@ -43,7 +43,7 @@ def test_ids_continue_without_a_mark_of_another_batch(spark, scratch):
 def test_a_repeated_station_load_adds_nothing(spark, scratch):
     root = f"{scratch}/store"
     store.import_store(spark, data_dir("sf0.001"), root)
-    tables = ("estacion", "ubicacion_estacion", "jurisdiccion_estacion", stations.STATION_REJECTS_TABLE)
+    tables = ("estacion", "ubicacion_estacion", "jurisdiccion_estacion", store.STATION_REJECTS_TABLE)
     sizes = []
     for _ in range(2):
         stations.load_into(spark, data_dir("sf0.001"), root, skip_existing=True)
@@ -51,11 +51,23 @@ def test_a_repeated_station_load_adds_nothing(spark, scratch):
     assert sizes[0] == sizes[1]
 
 
+def test_a_reset_store_loads_the_same_stations_again(spark, scratch):
+    root = f"{scratch}/store"
+    store.import_store(spark, data_dir("sf0.001"), root)
+    store.reset_store(spark, root)
+    loads = []
+    for _ in range(2):
+        loads.append(sorted(map(tuple, stations.load_into(spark, data_dir("sf0.001"), root, skip_existing=True).collect()), key=str))
+        store.reset_store(spark, root)
+    assert loads[0] and loads[0] == loads[1]
+
+
 @pytest.mark.parametrize(
     "text, direction",
     [
         ('{"a":225}', "225"), ('\n{"a":1e7}', "10000000"), ('{"a":-0e0}', "0"), ('{"a":12.50}', "12.5"),
         ('{"a":1} junk', None), ('{"a":1}{"a"', None), ('{"a":1},{"a":2}', None), ('[{"a":1}]', None), ('{"a":1', None),
+        ('{"a":1}]', None), ('{"a":1}] junk', None), ('{"a":1}}', None), ('{"a":1}} junk', None), ('{"a":[1]}', None),
     ],
 )
 def test_only_a_single_whole_object_has_properties(spark, text, direction):

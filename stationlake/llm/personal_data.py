@@ -302,12 +302,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(docs, fit(count_labels(docs)))
     by_rule = F.filter("found", lambda f: f["by_rule"])
 
+    def number_of(kind: str):
+        return F.size(F.filter(by_rule, lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def places(spans):
         return F.array_join(F.transform(spans, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter(by_rule, lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        *(number_of(kind) for kind in KINDS),
         F.sha2(places(by_rule), 256).alias("base_sha256"),
         places(F.col("found")).alias("spans"),
     )

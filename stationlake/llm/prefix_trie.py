@@ -33,7 +33,7 @@ from stationlake.session import materialize
 # Java's expression for a word, as everywhere in this package.
 WORD = r"[^\x20\x09-\x0D]+"
 # Nodes per block; two arcs each are ranked in memory.
-BLOCK = 1 << 14
+BLOCK = 1 << 11
 # Conversation ids joined into one text at a time, before a node's are hashed.
 ID_BLOCK = 1 << 12
 NODE = ["a", "b"]

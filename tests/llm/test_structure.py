@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from stationlake.llm import periodicity, personal_data, prefix_trie
+from support import data_dir
 
 
 def _runs(words: list[int]) -> list[tuple[int, int, int]]:
@@ -173,3 +174,17 @@ def test_other_mentions_of_a_known_number_are_found(spark):
     assert personal_data.find_personal_data(odd.limit(0), model).count() == 0
     nothing = personal_data.fit(personal_data.count_labels(odd.limit(0)))
     assert [len(r["found"]) for r in personal_data.find_personal_data(odd.limit(1), nothing).collect()] == [1]
+
+
+def test_personal_data_query_counts_what_the_rules_find(spark):
+    folder = data_dir("sf0.001")
+    rows = {r["doc_id"]: r for r in personal_data.document_personal_data(spark, folder).collect()}
+    docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    assert len(rows) == len(docs) and any(r["spans"] for r in rows.values())
+    for doc in docs:
+        known = [(s, personal_data.KINDS[k], e) for s, k, e in _plain_rules(doc["text"] or "")]
+        row = rows[doc["doc_id"]]
+        assert [row[f"n_{k}"] for k in personal_data.KINDS] == [sum(k == x[1] for x in known) for k in personal_data.KINDS]
+        places = ",".join(f"{k}:{s}:{e}" for s, k, e in known)
+        assert row["base_sha256"] == hashlib.sha256(places.encode()).hexdigest()
+        assert set(filter(None, places.split(","))) <= set(row["spans"].split(","))

@@ -19,7 +19,7 @@ FORECASTS = {
 }
 
 
-def _timed_readings(spark: SparkSession, root: str) -> DataFrame:
+def timed_readings(spark: SparkSession, root: str) -> DataFrame:
     """All families' readings in one frame: ``family, id, id_estacion, slot_time`` and a struct of values for each."""
     prepare(spark)
     t = store.read_store(spark, root)
@@ -56,7 +56,20 @@ def _timed_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def unplaced_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings without a station, day or slot time, by family and id; the history leaves them out."""
-    return _timed_readings(spark, root).where("id_estacion is null or slot_time is null").select("family", "id")
+    return timed_readings(spark, root).where("id_estacion is null or slot_time is null").select("family", "id")
+
+
+def newest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and slot time, each family's values as a struct, NULL where the family has no reading.
+
+    Of repeated readings the one with the highest id counts.
+    """
+    newest = [
+        F.max_by(f"{name}_values", F.when(F.col("family") == name, F.col("id"))).alias(name)
+        for name in store.FACT_TABLES
+    ]
+    placed = timed_readings(spark, root).where("id_estacion is not null and slot_time is not null")
+    return placed.groupBy("id_estacion", "slot_time").agg(*newest)
 
 
 def reading_history(spark: SparkSession, root: str) -> DataFrame:
@@ -66,12 +79,11 @@ def reading_history(spark: SparkSession, root: str) -> DataFrame:
     folder, as :func:`unplaced_readings` lists them.
     """
     materialize(unplaced_readings(spark, root), "unplaced-readings")
-    newest = [
-        F.max_by(f"{name}_values", F.when(F.col("family") == name, F.col("id"))).alias(name)
-        for name in store.FACT_TABLES
-    ]
-    placed = _timed_readings(spark, root).where("id_estacion is not null and slot_time is not null")
-    found = placed.groupBy("id_estacion", "slot_time").agg(*newest)
+    return measurements(newest_readings(spark, root))
+
+
+def measurements(found: DataFrame) -> DataFrame:
+    """The rows of :func:`newest_readings` with one column for each measurement."""
     columns = ["intensidad_viento_maximo_6h", "intensidad_viento_maximo_hoy", "intensidad_viento_maximo_manana"]
     columns += ["direccion_del_viento", "intensidad_del_viento"] + VALUES["humedad"] + VALUES["temperatura"]
     family = {c: name for name, values in VALUES.items() for c in values}

@@ -205,11 +205,21 @@ def import_table(df: DataFrame, root: str, name: str) -> None:
         df.select(*cols).write.mode("overwrite").parquet(table_path(root, name))
 
 
-def import_store(spark: SparkSession, export: str, root: str) -> None:
-    """Bring a whole database export into a new store at ``root``, every row with its ids and values unchanged."""
+def _refuse_existing(spark: SparkSession, root: str) -> None:
     for name in schemas.STORE:
         if _files(spark, table_path(root, name)) is not None:
-            raise ValueError(f"{root} already has a table {name}; an export is imported into a new store")
+            raise ValueError(f"{root} already has a table {name}; name a folder for a new store")
+
+
+def create_store(spark: SparkSession, root: str) -> None:
+    """Create a new store at ``root`` with eight empty tables."""
+    _refuse_existing(spark, root)
+    reset_store(spark, root)
+
+
+def import_store(spark: SparkSession, export: str, root: str) -> None:
+    """Bring a whole database export into a new store at ``root``, every row with its ids and values unchanged."""
+    _refuse_existing(spark, root)
     for name in schemas.STORE:
         import_table(read_table(spark, export, name), root, name)
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from stationlake.plans import audits, audits_sql, feed_queries, feed_sql, history, history_sql
-from stationlake.plans import ingest, ingest_sql, queries, queries_sql, stations
+from stationlake.plans import audits, audits_sql, feed_queries, feed_sql, fire_weather, history, history_sql
+from stationlake.plans import ingest, ingest_sql, lookback, monitoring, monitoring_sql, queries, queries_sql, stations
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
 CASES = [
@@ -37,6 +37,10 @@ CASES = [
     ("recent_readings", queries.recent_readings, queries_sql.RECENT_READINGS_SQL, False),
     ("reading_history", history.reading_history, history_sql.READING_HISTORY_SQL, False),
     ("forecast_check", history.forecast_check, history_sql.FORECAST_CHECK_SQL, False),
+    ("station_silence", monitoring.station_silence, monitoring_sql.STATION_SILENCE_SQL, False),
+    ("station_changes", monitoring.station_changes, monitoring_sql.STATION_CHANGES_SQL, False),
+    ("fire_weather_bulletin", fire_weather.fire_weather_bulletin, monitoring_sql.FIRE_WEATHER_BULLETIN_SQL, False),
+    ("conditions_at_instants", lookback.conditions_at_instants, monitoring_sql.CONDITIONS_AT_INSTANTS_SQL, False),
     ("primary_key_audit", audits.primary_key_audit, audits_sql.PRIMARY_KEY_AUDIT_SQL, False),
     ("foreign_key_audit", audits.foreign_key_audit, audits_sql.FOREIGN_KEY_AUDIT_SQL, False),
     ("store_integrity_audit", audits.store_integrity_audit, audits_sql.STORE_INTEGRITY_AUDIT_SQL, False),
@@ -87,3 +91,14 @@ def test_query_matches_reference_sql(spark, dataset, name, query, sql, ordered):
     got = spark_rows(query(spark, folder))
     want = duck_rows(folder, sql)
     assert_same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_shares_of_the_history_lie_within_their_error(spark, dataset):
+    folder = data_dir(dataset)
+    got = sorted(spark_rows(lookback.unusual_readings(spark, folder)))
+    want = sorted(duck_rows(folder, monitoring_sql.HISTORY_SHARES_SQL))
+    assert [r[:4] for r in got] == [r[:4] for r in want]
+    for row, exact in zip(got, want):
+        for share, below, up_to in zip(row[4:], exact[4::2], exact[5::2]):
+            assert share is below is None or below - 0.01 <= share <= up_to + 0.01

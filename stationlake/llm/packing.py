@@ -32,13 +32,18 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # Words whose ids a worker remembers, about 250 MB of them; beyond that it starts anew.
 REMEMBERED_WORDS = 1_000_000
+# How a special token starts, and marks that are tokens of their own after a letter or digit.
+SPECIAL = "<|"
+MARKS = ".,;:!?"
 
 
 class WordIds:
-    """Token ids of texts under a vocabulary that treats white space only as a separator.
+    """Token ids of texts under a lower-casing vocabulary that treats white space only as a separator.
 
     Such a vocabulary encodes each word alone, so a word's ids, kept as
-    little-endian bytes, serve every later occurrence.
+    little-endian bytes, serve every later occurrence. A new word is first
+    looked up by its plain form: in lower case, and without the marks at its
+    end, which have ids of their own.
     """
 
     def __init__(self, vocabulary: str):
@@ -50,14 +55,32 @@ class WordIds:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def plain(word: str) -> tuple[str, str]:
+        """The plain form of a word and the marks after it; words beyond Western letters stay as they are.
+
+        Marks are cut off only after a letter or digit, where the vocabulary
+        starts a new token as well.
+        """
+        if not word or SPECIAL in word or max(word) > "\u00ff":
+            return word, ""
+        core = word.rstrip(MARKS)
+        if core and core[-1].isalnum():
+            return core.lower(), word[len(core) :]
+        return word.lower(), ""
+
     def encode(self, values: list[str]) -> list[bytes]:
         split = [v.replace("\n", " ").split(" ") for v in values]
-        new = list({w for ws in split for w in ws if w not in self.known})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        new = set().union(*split).difference(self.known)
+        if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
             self.known = {}
-            new = list({w for ws in split for w in ws})
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(got.ids, "<u4").tobytes()
+            new = set().union(*split)
+        forms = {w: self.plain(w) for w in new}
+        parts = list({part for form in forms.values() for part in form}.difference(self.known))
+        for part, got in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self.known[part] = np.array(got.ids, "<u4").tobytes()
+        for word, (core, marks) in forms.items():
+            self.known[word] = self.known[core] + self.known[marks]
         return [b"".join(map(self.known.__getitem__, ws)) for ws in split]
 
 

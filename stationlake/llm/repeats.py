@@ -16,11 +16,13 @@ column over many passages at once:
    read once, front to back.
 3. *Removal.* Repeats found around all anchors are merged per document.
 
-An anchor in very many places, such as a line that a third of all documents
-share, is dealt out in chunks. Each chunk is sorted as above, and the strings
-it saw are matched between chunks by their hash. The most common anchors are
-known from a sample of documents and are spread over tasks from the start.
-The sample only decides where rows go, never what is found.
+Windows whose anchor is in very many places, such as a line that a third of all
+documents share, are anchored anew by a longer string, which takes in what is
+around the line. So they meet only where more than the line is shared. A longer
+anchor can still be in very many places, as in a common passage. It is then
+dealt out in chunks. Each chunk is sorted as above, and the strings it saw are
+matched between chunks by their hash. Common anchors are known from a sample of
+documents. The sample only decides how rows meet, never what is found.
 """
 
 from __future__ import annotations
@@ -38,13 +40,16 @@ from stationlake.session import materialize
 
 LENGTH = 200
 ANCHOR = 32
+# Size of the anchors that take the place of common ones.
+LONG_ANCHOR = 128
 # Passages of one anchor sorted together at most, about 12 MB of them. Larger chunks leave less to match between them.
 CHUNK = 1 << 15
 # Passages of several anchors sorted together, about.
 COLLECTION = 8192
-# Share of documents sampled for common anchors, and how many of them are spread over tasks at most.
+# Share of documents sampled for common anchors, the part of a chunk from which one is common, and how many are listed.
 SAMPLE = 0.01
-MOST_COMMON = 1000
+COMMON = 1 / 8
+MOST_COMMON = 10_000
 # Bytes of a text hashed at a time.
 STRETCH = 1 << 19
 PLACE_BITS = 20
@@ -52,11 +57,25 @@ PLACE_BITS = 20
 OUTSIDE = 0xFF
 
 
+def _least(h: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` neighbouring hashes, the place of the leftmost smallest one."""
+    low = np.uint64((1 << PLACE_BITS) - 1)
+    # Hash first, then place: the smallest entry is the leftmost smallest hash.
+    entry = (h & ~low) | np.arange(len(h), dtype=np.uint64)
+    blocks = np.full(-(-len(h) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    blocks[: len(h)] = entry
+    blocks = blocks.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = np.minimum.accumulate(blocks, axis=1).ravel()
+    n = len(h) - width + 1
+    return (np.minimum(ahead[:n], behind[width - 1 : width - 1 + n]) & low).astype(np.int64)
+
+
 class Anchors:
-    """Finds the anchors of a text's windows."""
+    """Finds the anchors of a text's windows; those in ``common`` are replaced by longer ones, whose hashes are odd."""
 
-    def __init__(self, length: int, k: int):
-        self.length, self.k, self.width = length, k, length - k + 1
+    def __init__(self, length: int, k: int, common: np.ndarray):
+        self.length, self.sizes, self.common = length, (k, min(LONG_ANCHOR, length)), common
         random = np.random.default_rng(7)
         self.of_byte = random.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
         factor = 0x9E3779B97F4A7C15
@@ -64,33 +83,37 @@ class Anchors:
         self.up = np.cumprod(np.full(size, factor, np.uint64)).astype(np.uint64)
         self.down = np.cumprod(np.full(size, pow(factor, -1, 1 << 64), np.uint64)).astype(np.uint64)
 
-    def hashes(self, data: np.ndarray) -> np.ndarray:
-        """Hash of the k bytes from each position on, the same wherever they occur."""
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.of_byte[data] * self.up[: len(data)])])
-        h = (total[self.k :] - total[: -self.k]) * self.down[: len(data) - self.k + 1]
+    def hashes(self, total: np.ndarray, k: int) -> np.ndarray:
+        """Hash of the k bytes from each position on, the same wherever they occur, from the running sums of a text."""
+        h = (total[k:] - total[:-k]) * self.down[: len(total) - k]
         h ^= h >> np.uint64(31)
         return h * np.uint64(0xBF58476D1CE4E5B9)
 
     def find(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and hashes of all anchors, in order; none in a text shorter than a window."""
-        positions, found = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        """Positions and hashes of all anchors; none in a text shorter than a window."""
+        positions, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for at in range(0, max(0, len(data) - self.length + 1), STRETCH):
-            h = self.hashes(data[at : at + STRETCH + self.length - 1])
-            low = np.uint64((1 << PLACE_BITS) - 1)
-            # Hash first, then place: the smallest entry of a window is its leftmost smallest hash.
-            entry = (h & ~low) | np.arange(len(h), dtype=np.uint64)
-            blocks = np.full(-(-len(h) // self.width) * self.width, np.iinfo(np.uint64).max, np.uint64)
-            blocks[: len(h)] = entry
-            blocks = blocks.reshape(-1, self.width)
-            ahead = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-            behind = np.minimum.accumulate(blocks, axis=1).ravel()
-            n = len(h) - self.width + 1
-            least = np.minimum(ahead[:n], behind[self.width - 1 : self.width - 1 + n]) & low
-            place = least[np.flatnonzero(np.diff(least, prepend=low))].astype(np.int64)
-            positions.append(place + at)
-            found.append(h[place])
-        position, index = np.unique(np.concatenate(positions), return_index=True)
-        return position, np.concatenate(found)[index]
+            part = data[at : at + STRETCH + self.length - 1]
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.of_byte[part] * self.up[: len(part)])])
+            windows = slice(None)
+            for odd, k in enumerate(self.sizes):
+                h = self.hashes(total, k)
+                # The anchor of each window that has none yet; neighbouring windows mostly share one.
+                place = _least(h, self.length - k + 1)[windows]
+                h = ((h & ~np.uint64(1)) | np.uint64(odd)).view(np.int64)
+                once = place[np.flatnonzero(np.diff(place, prepend=-1))]
+                replaced = np.isin(h[once], self.common) if not odd and len(self.common) else np.zeros(len(once), bool)
+                positions.append(once[~replaced] + at)
+                found.append(h[once[~replaced]])
+                if not replaced.any():
+                    break
+                windows = np.isin(place, once[replaced])
+        position, anchor = np.concatenate(positions), np.concatenate(found)
+        if len(data) > STRETCH:
+            # Stretches share the anchors at their edges.
+            index = np.unique(np.stack([position, anchor]), axis=1, return_index=True)[1]
+            position, anchor = position[index], anchor[index]
+        return position, anchor
 
 
 def column_repeats(passages: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -127,21 +150,23 @@ def _batch(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], [*columns])
 
 
-def _find_anchors(length: int, k: int, common: dict[int, int]) -> Callable[[Batches], Batches]:
+def _find_anchors(length: int, k: int, common: list[int], groups_of: dict[int, int]) -> Callable[[Batches], Batches]:
     """Every anchor of every text: ``(anchor, spread, id, print, at)``.
 
-    ``common`` maps very common anchors to the number of groups their rows
-    are spread over, numbered from 1; ``spread`` is 0 for all others.
+    Anchors in ``common`` are replaced by longer ones. ``groups_of`` maps those
+    that are still very common to the number of groups their rows are spread
+    over, numbered from 1; ``spread`` is 0 for all others.
     """
-    listed = np.array(sorted(common), np.int64)
-    groups = np.array([common[a] for a in sorted(common)], np.int64)
+    replaced = np.array(sorted(common), np.int64)
+    listed = np.array(sorted(groups_of), np.int64)
+    groups = np.array([groups_of[a] for a in sorted(groups_of)], np.int64)
 
     def find(batches: Batches) -> Batches:
-        finder = Anchors(length, k)
+        finder = Anchors(length, k, replaced)
         for part, values in texts.text_runs(batches):
             found = [finder.find(np.frombuffer(v.encode(), np.uint8)) for v in values]
             row = pa.array(np.repeat(np.arange(len(found)), [len(p) for p, _ in found]))
-            anchor = np.concatenate([h for _, h in found]).view(np.int64)
+            anchor = np.concatenate([h for _, h in found])
             at = np.concatenate([p for p, _ in found])
             # Where a row goes depends on its text alone, so a task that runs again sends it to the same place.
             spread = np.zeros(len(anchor), np.int64)
@@ -265,6 +290,8 @@ def _match_passages(length: int, k: int, chunk: int) -> Callable[[Batches], Batc
             first, last = np.full(len(data), columns), np.full(len(data), -1)
             _, group, count = np.unique(rows.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
             divided = (rows.column("chunk").to_numpy() > 0) | (count[group] >= chunk)
+            # Strings with a long anchor start where they can hold all of it; others are found from other anchors.
+            reach = np.where(rows.column("anchor").to_numpy() & 1, min(LONG_ANCHOR, length) - k, 0)
 
             def spans(row, start, end, alone=None, string=None):
                 take = pa.array(row)
@@ -284,7 +311,7 @@ def _match_passages(length: int, k: int, chunk: int) -> Callable[[Batches], Batc
                 found = order[repeated & whole]
                 first[found] = np.minimum(first[found], start)
                 last[found] = start
-                if divided.any() and len(at := np.flatnonzero(~same & whole & divided[order])):
+                if divided.any() and len(at := np.flatnonzero(~same & whole & divided[order] & (reach[order] <= start))):
                     strings = [xxhash.xxh3_64_intdigest(data[r, start : column + 1].tobytes()) for r in order[at]]
                     yield spans(order[at], start, start + length, ~repeated[at], np.array(strings, "<u8").view("<i8"))
             # Strings that cover a passage's repeats all reach its anchor, so they leave no gap between them.
@@ -302,17 +329,23 @@ def repeated_spans(rows: DataFrame, *, length: int = LENGTH, k: int = ANCHOR, ch
     """
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"anchor long, spread long, id {kind}, print long, at long"
-    sampled = rows.sample(SAMPLE, seed=1).mapInArrow(_find_anchors(length, k, {}), schema)
-    chunks = F.ceil(F.col("count") / F.lit(SAMPLE * chunk))
-    often = sampled.groupBy("anchor").count().select("anchor", chunks.alias("chunks")).where("chunks > 1")
-    common = dict(often.orderBy(F.desc("chunks"), "anchor").limit(MOST_COMMON).collect())
+
+    def common(known: list[int], least: float) -> DataFrame:
+        """The most common anchors of the sample, with the number of chunks that all their places would fill."""
+        found = rows.sample(SAMPLE, seed=1).mapInArrow(_find_anchors(length, k, known, {}), schema).groupBy("anchor").count()
+        chunks = F.ceil(F.col("count") / F.lit(SAMPLE * chunk)).cast("long").alias("chunks")
+        often = found.where(F.col("count") > least * SAMPLE * chunk).orderBy(F.desc("count"), "anchor")
+        return often.limit(MOST_COMMON).select("anchor", chunks)
+
+    replaced = [r["anchor"] for r in common([], COMMON).collect()]
+    groups = dict(map(tuple, common(replaced, 1).collect())) if replaced else {}
     places = (
-        rows.mapInArrow(_find_anchors(length, k, common), schema)
+        rows.mapInArrow(_find_anchors(length, k, replaced, groups), schema)
         .repartition("anchor", "spread")
         .sortWithinPartitions("anchor", "spread")
         .mapInArrow(_keep_recurring(chunk), f"anchor long, id {kind}, print long, at long, chunk long")
         .groupBy("id", "print")
-        .agg(F.collect_list(F.struct("anchor", "at", "chunk")).alias("places"))
+        .agg(F.collect_set(F.struct("anchor", "at", "chunk")).alias("places"))
     )
     found = materialize(
         _join(rows, places, "inner")
@@ -327,7 +360,7 @@ def repeated_spans(rows: DataFrame, *, length: int = LENGTH, k: int = ANCHOR, ch
         ),
         "repeats",
     )
-    # One place can be seen from several anchors; a string recurs if it is found at two places, or twice in a chunk.
+    # Equal rows share their places and spans, each listed once. One place can be seen from several anchors; a string recurs if it is found at two places, or twice in a chunk.
     across = Window.partitionBy("string")
     place = F.xxhash64("id", "print", "start")
     divided = (
@@ -412,7 +445,7 @@ def remove_repeats(
         F.struct(*(docs[c] for c in others)).alias("row"),
     )
     spans = repeated_spans(rows.select("id", "print", "text"), length=length)
-    found = spans.groupBy("id", "print").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    found = spans.groupBy("id", "print").agg(F.collect_set(F.struct("start", "end")).alias("found"))
     kind = rows.schema["row"].dataType.simpleString()
     cut = (
         _join(rows, found, "left")

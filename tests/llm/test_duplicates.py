@@ -99,6 +99,27 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, chunk, sample):
         assert (sum(b - a for a, b in found), hashlib.sha256(kept).hexdigest()) == (n_gone, digest), i
 
 
+@pytest.mark.parametrize("chunk, sample", [(repeats.CHUNK, repeats.SAMPLE), (40, 0.99)])
+def test_a_common_line_in_different_surroundings(spark, monkeypatch, chunk, sample):
+    """A line of 120 bytes is no repeat by itself, but one of 210 is; both are in all texts, here with equal rows."""
+    monkeypatch.setattr(repeats, "SAMPLE", sample)
+    monkeypatch.setattr(repeats, "CHUNK", chunk)
+    rng = random.Random(9)
+    make = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    line, passage = make(120), make(210)
+    texts = [make(150) + line + make(150) + passage + make(150) for _ in range(120)]
+    rows = [*enumerate(texts), *[(500, texts[0])] * 40]
+    spans = []
+    keep = repeats.repeated_spans
+    monkeypatch.setattr(repeats, "repeated_spans", lambda rows, **k: spans.append(keep(rows, chunk=chunk, **k)) or spans[0])
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [n for n, _ in _covered([t for _, t in rows], 200)]
+    found = {r["doc_id"]: sum(x["end"] - x["start"] for x in r["removed"]) for r in got}
+    assert len(got) == len(rows) and [found[i] for i, _ in rows] == want
+    # Equal rows are counted once each, and not once for each other.
+    assert spans[0].where("id = 500").count() < 40 * 60
+
+
 def test_removal_keeps_other_columns_and_whole_characters(spark):
     passage = "ü" * 150
     docs = spark.createDataFrame(

@@ -32,6 +32,7 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # Words whose ids a worker remembers, about 250 MB of them; beyond that it starts anew.
 REMEMBERED_WORDS = 1_000_000
+PIECE, IDS = ["id", "piece", "start", "length", "ids_crc32"], ["ids"]
 # How a special token starts, and marks that are tokens of their own after a letter or digit.
 SPECIAL = "<|"
 MARKS = ".,;:!?"
@@ -91,9 +92,19 @@ def word_ids(vocabulary: str) -> WordIds:
 
 
 def tokenized_pieces(
-    docs: DataFrame, vocabulary: str, *, capacity: int = CAPACITY, end_id: int = END_ID, id_col: str, text_col: str
+    docs: DataFrame,
+    vocabulary: str,
+    *,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    id_col: str,
+    text_col: str,
+    with_ids: bool = False,
 ) -> DataFrame:
-    """``(id, piece, start, length, ids_crc32)``: each document's ids plus the end id, cut at ``capacity``."""
+    """``(id, piece, start, length, ids_crc32)``: each document's ids plus the end id, cut at ``capacity``.
+
+    With ``with_ids`` the token ids themselves are in ``ids``.
+    """
     texts.small_batches(docs.sparkSession)
     rows = texts.id_and_text(docs, id_col, text_col)
     kind = rows.schema["id"].dataType.simpleString()
@@ -103,24 +114,29 @@ def tokenized_pieces(
         words = word_ids(vocabulary)
         for part, values in texts.text_runs(batches):
             out: list[tuple[int, int, int, int, int]] = []
+            pieces: list[bytes] = []
             for row, ids in enumerate(words.encode(values)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     held = ids[at : at + 4 * capacity]
                     out.append((row, piece, at // 4, len(held) // 4, zlib.crc32(held)))
+                    if with_ids:
+                        pieces.append(held)
             row, piece, start, length, crc = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0).take(pa.array(row)),
-                    pa.array(piece, pa.int32()),
-                    pa.array(start, pa.int64()),
-                    pa.array(length, pa.int64()),
-                    pa.array(crc, pa.int64()),
-                ],
-                ["id", "piece", "start", "length", "ids_crc32"],
-            )
-
-    return rows.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+            columns = [
+                part.column(0).take(pa.array(row)),
+                pa.array(piece, pa.int32()),
+                pa.array(start, pa.int64()),
+                pa.array(length, pa.int64()),
+                pa.array(crc, pa.int64()),
+            ]
+            if with_ids:
+                ends = np.cumsum([0, *length]).astype(np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(pieces), "<i4"))))
+            yield pa.RecordBatch.from_arrays(columns, PIECE + IDS[:with_ids])
+
+    schema = f"id {kind}, piece int, start long, length long, ids_crc32 long"
+    return rows.mapInArrow(cut, schema + ", ids array<int>" * with_ids)
 
 
 @dataclass(frozen=True)
@@ -210,9 +226,13 @@ def pack(
     end_id: int = END_ID,
     id_col: str = "doc_id",
     text_col: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`` for every piece of every document.
 
+    With ``with_ids``, ``ids`` holds a piece's token ids: those of a sequence's
+    pieces, by ``offset``, are the sequence to train on.
+
     A document is its token ids and ``end_id``; one longer than ``capacity``
     is cut into full pieces and a rest. A null or empty text is a document of
     one token. Repeated rows are packed each; an empty table gives an empty
@@ -220,13 +240,13 @@ def pack(
     length is arbitrary.
     """
     cut = tokenized_pieces(
-        docs, vocabulary, capacity=capacity, end_id=end_id, id_col=id_col, text_col=text_col
+        docs, vocabulary, capacity=capacity, end_id=end_id, id_col=id_col, text_col=text_col, with_ids=with_ids
     ).withColumn("at", F.monotonically_increasing_id())
     pieces = materialize(cut, "pieces")
     slots = plan({r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}, capacity)
     numbered = keys.sequence(pieces, [], "at", out_col="rank", partition_cols=["length"])
     kind = numbered.schema["id"].dataType.simpleString()
-    columns = ["id", "piece", "start", "length", "ids_crc32"]
+    columns = PIECE + IDS[:with_ids]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +260,8 @@ def pack(
 
     placed = numbered.select(*columns, "rank").mapInArrow(
         place,
-        f"id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        f"id {kind}, piece int, start long, length long, ids_crc32 long{', ids array<int>' * with_ids}"
+        ", sequence_id long, offset long",
     )
     return placed.withColumnRenamed("id", id_col)
 

@@ -166,6 +166,14 @@ def fit_on_labels(spark: SparkSession, docs: DataFrame, folder: str) -> Model:
     return fit(labelled.sample_texts(docs, labels, rating(), SAMPLE_PER_GRADE, values=(0, 1, 2)))
 
 
+def keep_sound(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents whose text is sound enough to train on; all of them where the labels don't tell grades apart."""
+    model = fit_on_labels(spark, docs, folder)
+    if len(model.grades) < 2:
+        return docs
+    return grade(docs, model, wanted=1).where("keep").select(docs.columns)
+
+
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document, and whether its text is sound enough to train on."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

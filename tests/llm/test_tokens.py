@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -125,10 +126,41 @@ def test_preference_pairs(spark):
     assert preference.format_pairs(turns.limit(0)).count() == 0
 
 
+def test_a_packed_sequence_can_be_rebuilt(spark):
+    texts = some_texts()
+    plain = Tokenizer.from_file(vocabulary(packing.VOCABULARY))
+    rows = packing.pack(frame(spark, texts), vocabulary(packing.VOCABULARY), with_ids=True).orderBy("doc_id", "start").collect()
+    whole = {i: [x for r in rows if r["doc_id"] == i for x in r["ids"]] for i in range(len(texts))}
+    assert whole == {
+        i: [*plain.encode(t or "", add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)
+    }
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     sound = corpus_pipeline.keep_sound_texts(spark, docs, folder)
     assert sound.columns == docs.columns and 0 < sound.count() < docs.count()
-    packed = corpus_pipeline.run(spark, folder)
-    assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns) and packed.count() > 0
+    packed = corpus_pipeline.run(spark, folder).collect()
+    by_sequence: dict[int, list] = {}
+    for r in packed:
+        by_sequence.setdefault(r["sequence_id"], []).append((r["offset"], r["ids"]))
+    for held in by_sequence.values():
+        ids = [x for _, part in sorted(held) for x in part]
+        assert [offset for offset, _ in sorted(held)][0] == 0 and len(ids) <= packing.CAPACITY
+    assert packed
+
+
+def test_pipeline_stages_with_odd_rows_and_without_labels(spark, scratch):
+    folder = data_dir("sf0.001")
+    rows = [(None, None, None), (1, "", "x"), (1, "", "x"), (2, "some words here", None), (None, "some words here", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("n_chars", F.length("text").cast("long"))
+    spark.read.parquet(f"{folder}/labels.parquet").limit(0).write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_sound_texts(spark, docs, scratch).count() == len(rows)
+    for stage in (corpus_pipeline.keep_sound_texts, corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        assert stage(spark, docs.limit(0), folder).count() == 0
+        assert stage(spark, docs, folder).columns == docs.columns
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_benchmark_leaks):
+        assert stage(spark, docs, folder).count() == len(rows)
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).count() == len(rows)
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), folder).count() == 0

@@ -17,9 +17,13 @@ from stationlake.session import materialize
 
 
 def keep_sound_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose text the quality classifier finds poor."""
-    model = quality.fit_on_labels(spark, docs, folder)
-    return quality.grade(docs, model, wanted=1).where("keep").select(docs.columns)
+    """Drop documents whose text the quality classifier finds poor.
+
+    Without labels of at least two grades, all documents stay. A null or empty
+    text is graded like one without any telling words; repeated rows are
+    judged each.
+    """
+    return quality.keep_sound(spark, docs, folder)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,20 +42,26 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 200 bytes or more that occur more than once; documents stay, with what remains of them."""
+    """Cut passages of 200 bytes or more that occur more than once; documents stay, with what remains of them.
+
+    A null text becomes an empty one. A repeated row counts as another copy.
+    """
     cut = repeats.remove_repeats(docs, whole_characters=True).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and empty texts hold none, repeated rows are judged each."""
     found = decontamination.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.where(F.size("matches") == 0).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 4096 tokens."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    """Pack the remaining documents into sequences of 4096 tokens, with their token ids.
+
+    A null or empty text is a document of one token, which ends it.
+    """
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), with_ids=True)
 
 
 STAGES = [

@@ -36,6 +36,9 @@ RARE = 6
 # Occurrences of one word in the toxic dictionary's training text.
 WORD_SAMPLES = 20
 SAMPLE_PER_LABEL = 3000
+# Pieces of an ordinary text that its dictionary is trained on at most, and their size.
+PIECES = 10
+PIECE_BYTES = 400
 ORDINARY_BYTES = 16 * 1024
 TOXIC_BYTES = 8 * 1024
 THRESHOLD = 0.3
@@ -61,6 +64,15 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
+def _prose_samples(ordinary: list[str]) -> list[bytes]:
+    """Up to ``PIECES`` pieces from all over each text, evenly spaced."""
+    samples = []
+    for data in (t.lower().encode() for t in ordinary):
+        step = max(PIECE_BYTES, -(-len(data) // PIECES))
+        samples += [data[i : i + PIECE_BYTES] for i in range(0, len(data), step)]
+    return samples
+
+
 def _grams(word: bytes) -> set[bytes]:
     """The word's strings of ``GRAM`` bytes, with a space before and after it."""
     word = b" %b " % word
@@ -152,8 +164,7 @@ def fit(sample: list[tuple[str, int]], rate: float | None = None) -> Model:
     held = [row for rows in by_label for row in rows[::3]]
     model = Model(b"", b"")
     if toxic and ordinary:
-        prose = [t.lower().encode()[i : i + 400] for t in ordinary for i in range(0, min(len(t), 4000), 400)]
-        model = Model(_dictionary(prose, ORDINARY_BYTES), _dictionary(_toxic_samples(toxic, ordinary), TOXIC_BYTES))
+        model = Model(_dictionary(_prose_samples(ordinary), ORDINARY_BYTES), _dictionary(_toxic_samples(toxic, ordinary), TOXIC_BYTES))
     gains = model.gains([t for t, _ in held], model.compressors()) if held else []
     y = np.array([float(bool(v)) for _, v in held])
     calm = [g for g, v in zip(gains, y) if not v]

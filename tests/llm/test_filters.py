@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from stationlake.llm import decontamination, quality, toxicity, url_filter
@@ -145,3 +146,36 @@ def test_long_items_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
     found = decontamination.find_items(docs_of(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [[(m["item_id"], m["common"]) for m in r["matches"]] for r in found] == [[(0, 1)], [(1, 1)], [(2, 1)], []]
+
+
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["so, who wrote the old green book? nobody", "who wrote the green old book", "the book", None]
+    benchmark = spark.createDataFrame([(1, "Who wrote the old green book"), (2, "The book."), (3, "?!")], "item_id long, text string")
+    found = decontamination.find_items(docs_of(spark, texts), benchmark).orderBy("doc_id").collect()
+    assert [[m["item_id"] for m in r["matches"]] for r in found] == [[1], [], [2], []]
+
+
+def test_a_reworded_item_is_nearer_in_the_latent_space(spark):
+    """Half of an item's telling words are exchanged for words that keep the same company."""
+    rng = random.Random(12)
+    topics = [[f"{side}{t}x{i}" for i in range(8) for side in ("left", "right")] for t in range(40)]
+    common = [f"common{i}" for i in range(30)]
+    passage = lambda t: [w for _ in range(20) for w in (rng.choice(topics[t]), rng.choice(common))]
+    docs = docs_of(spark, [" ".join(passage(i % 40)) for i in range(800)])
+    words = lambda topic: [w for i in range(8) for w in (f"{topic}x{i}", common[i], common[i + 9])]
+    items = [" ".join(words(f"{side}{t}")) for t in range(40) for side in ("left", "right")]
+    item, reworded = items[6:8]
+    weight, total = decontamination.inverse_frequencies(docs)
+    terms = decontamination.Terms.of([decontamination.words(i) for i in items], weight)
+    basis = decontamination.latent_basis(decontamination.sample_passages(docs, total), terms, 40)
+
+    def cosine(space):
+        x, y = (w @ space[rows] for w, rows in (terms.vector(decontamination.words(t)) for t in (item, reworded)))
+        return float(x @ y / np.linalg.norm(x) / np.linalg.norm(y))
+
+    assert cosine(np.eye(len(terms), dtype=np.float32)) < decontamination.MIN_COSINE
+    assert cosine(basis) > 0.8
+    # Two of three words are in their places, so the reworded text counts as the item it was made from.
+    benchmark = spark.createDataFrame([(6, item)], "item_id long, text string")
+    found = decontamination.find_items(docs_of(spark, [reworded]).unionByName(docs), benchmark, dimensions=40)
+    assert [m["item_id"] for m in found.where("text = '" + reworded + "'").first()["matches"]] == [6]

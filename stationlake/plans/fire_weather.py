@@ -1,16 +1,21 @@
-"""Fire weather: how often heat, dryness and wind come together, and where."""
+"""Fire weather: how often heat, dryness and wind come together and where, and from where the wind blows."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.json import DECIMAL_TEXT
 from ..session import materialize
 from ..sources import store
 from . import history
 
+# Compass points clockwise from north, in Spanish: O is west.
+POINTS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSO", "SO", "OSO", "O", "ONO", "NO", "NNO"]
+CALM = "Calma"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -71,3 +76,33 @@ def fire_weather_bulletin(spark: SparkSession, root: str, limits: Limits = Limit
         *(summary[c] for c in summary.columns),
         F.coalesce(listed["station_ids"], F.array().cast("array<bigint>")).alias("station_ids"),
     )
+
+
+def wind_sector(direction: Column) -> Column:
+    """The compass point a wind direction means, given in degrees or by name, or ``Calma``; NULL for anything else.
+
+    Halfway between two points is the clockwise one.
+    """
+    text = F.trim(direction)
+    degrees = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    turned = F.pmod(degrees, F.lit(360.0))
+    point = F.get(F.array(*map(F.lit, POINTS)), (F.floor(turned / 22.5 + 0.5) % 16).cast("int"))
+    named = F.when(F.upper(text).isin(POINTS), F.upper(text)).when(F.upper(text) == CALM.upper(), CALM)
+    return F.coalesce(point, named)
+
+
+def wind_rose(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and wind sector: how many readings, their share of the station's, and how strong the wind was.
+
+    Readings without a usable direction make a sector of their own, NULL, so a
+    station's shares add up to 1.
+    """
+    speed = F.col("intensidad_del_viento")
+    sectors = (
+        history.reading_history(spark, root)
+        .groupBy("id_estacion", wind_sector(F.col("direccion_del_viento")).alias("sector"))
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.avg(speed.cast("double")).alias("mean_speed"), F.max(speed).alias("max_speed"))
+    )
+    # At most 18 sectors a station.
+    share = F.col("n_readings") / F.sum("n_readings").over(Window.partitionBy("id_estacion"))
+    return sectors.select("id_estacion", "sector", "n_readings", share.alias("share"), "mean_speed", "max_speed")

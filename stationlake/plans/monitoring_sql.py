@@ -125,3 +125,52 @@ loaded AS (SELECT * FROM (WITH estacion AS (SELECT * FROM main.estacion LIMIT 0)
 estacion AS (SELECT id_estacion, codigo_nacional FROM loaded)
 SELECT * FROM ({NEW_READINGS_SQL})
 """
+
+_POINTS = "['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE', 'S', 'SSO', 'SO', 'OSO', 'O', 'ONO', 'NO', 'NNO']"
+
+WIND_ROSE_SQL = f"""
+WITH history AS ({READING_HISTORY_SQL}),
+told AS (
+  SELECT id_estacion, intensidad_del_viento AS speed, upper(trim(direccion_del_viento)) AS name,
+    CASE WHEN regexp_full_match(name, '[+-]?[0-9]+([.][0-9]+)?(E[+-]?[0-9]+)?') THEN TRY_CAST(name AS DOUBLE) END AS degrees
+  FROM history),
+sectors AS (
+  SELECT id_estacion, speed, CASE
+    WHEN degrees IS NOT NULL THEN {_POINTS}[1 + floor((degrees - 360 * floor(degrees / 360) + 11.25) / 22.5)::BIGINT % 16]
+    WHEN list_contains({_POINTS}, name) THEN name WHEN name = 'CALMA' THEN 'Calma' END AS sector
+  FROM told)
+SELECT id_estacion, sector, count(*) AS n_readings, count(*) / sum(count(*)) OVER (PARTITION BY id_estacion) AS share,
+  avg(speed::DOUBLE) AS mean_speed, max(speed) AS max_speed
+FROM sectors GROUP BY id_estacion, sector
+"""
+
+# All pairs of stations, which only a reference can afford.
+DAILY_GAP_FILL_SQL = f"""
+WITH history AS ({READING_HISTORY_SQL}), {_KNOWN},
+known AS (
+  SELECT DISTINCT s.id_estacion, latitud::DOUBLE AS lat, longitud::DOUBLE AS lon
+  FROM stations s JOIN estacion e ON e.id_estacion = s.id_estacion
+  LEFT JOIN ubicacion_estacion ON id_ubicacion_estacion = fk_ubicacion_estacion),
+days AS (
+  SELECT id_estacion, slot_time::DATE AS day, max(temperatura) AS temperatura, min(humedad) AS humedad,
+    max(intensidad_del_viento) AS viento
+  FROM history WHERE id_estacion IN (SELECT id_estacion FROM estacion) GROUP BY ALL),
+own AS (
+  SELECT id_estacion, day, 'temperatura' AS measure, temperatura AS value FROM days WHERE temperatura IS NOT NULL
+  UNION ALL SELECT id_estacion, day, 'humedad', humedad FROM days WHERE humedad IS NOT NULL
+  UNION ALL SELECT id_estacion, day, 'viento', viento FROM days WHERE viento IS NOT NULL),
+pairs AS (
+  SELECT a.id_estacion, b.id_estacion AS source_id, CASE
+    WHEN a.id_estacion = b.id_estacion THEN 0 WHEN a.lat + a.lon + b.lat + b.lon IS NOT NULL THEN
+    2 * 6371 * asin(least(1, sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) END AS distance_km
+  FROM known a, known b),
+offers AS (
+  SELECT p.id_estacion, day, measure, value, source_id, distance_km
+  FROM pairs p JOIN own ON own.id_estacion = source_id WHERE distance_km IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY p.id_estacion, day, measure
+    ORDER BY p.id_estacion <> source_id, distance_km, source_id) = 1)
+SELECT id_estacion, day, measure, value, source_id, distance_km
+FROM known CROSS JOIN (SELECT DISTINCT day FROM days) CROSS JOIN (SELECT unnest(['temperatura', 'humedad', 'viento']) AS measure)
+LEFT JOIN offers USING (id_estacion, day, measure)
+"""

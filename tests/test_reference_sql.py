@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from stationlake.plans import audits, audits_sql, feed_queries, feed_sql, fire_weather, history, history_sql
+from stationlake.plans import audits, audits_sql, daily, feed_queries, feed_sql, fire_weather, history, history_sql
 from stationlake.plans import ingest, ingest_sql, lookback, monitoring, monitoring_sql, queries, queries_sql, stations
 from support import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -40,6 +40,8 @@ CASES = [
     ("station_silence", monitoring.station_silence, monitoring_sql.STATION_SILENCE_SQL, False),
     ("station_changes", monitoring.station_changes, monitoring_sql.STATION_CHANGES_SQL, False),
     ("fire_weather_bulletin", fire_weather.fire_weather_bulletin, monitoring_sql.FIRE_WEATHER_BULLETIN_SQL, False),
+    ("wind_rose", fire_weather.wind_rose, monitoring_sql.WIND_ROSE_SQL, False),
+    ("daily_gap_fill", daily.daily_gap_fill, monitoring_sql.DAILY_GAP_FILL_SQL, False),
     ("conditions_at_instants", lookback.conditions_at_instants, monitoring_sql.CONDITIONS_AT_INSTANTS_SQL, False),
     ("primary_key_audit", audits.primary_key_audit, audits_sql.PRIMARY_KEY_AUDIT_SQL, False),
     ("foreign_key_audit", audits.foreign_key_audit, audits_sql.FOREIGN_KEY_AUDIT_SQL, False),

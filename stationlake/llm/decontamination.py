@@ -2,9 +2,8 @@
 
 Texts become passages: overlapping runs of words, weighted by TF-IDF with word
 frequencies from all documents. A randomised singular value decomposition of
-many passages, from documents and the benchmark, gives a latent space of 128
-dimensions, in which words that keep the same company lie close
-together. Passages and items are compared there, so an item is also found where
+all documents and the benchmark gives a latent space of 128 dimensions, in
+which words that keep the same company lie close together. Passages and items are compared there, so an item is also found where
 some of its words were exchanged. Those with a high cosine are candidates. A
 candidate counts if the longest common subsequence of words covers enough of
 the item, and if the item's answer, where it has one, is there as well.
@@ -14,8 +13,9 @@ from __future__ import annotations
 
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,16 @@ from stationlake.llm import texts
 from stationlake.session import materialize
 
 BUCKETS = 1 << 15
-# Dimensions of the latent space, rounds of its decomposition, and about how many texts lend it passages, and how many each.
+# Buckets whose sums travel together.
+BLOCK = 1 << 9
+# Dimensions of the latent space, and random directions beyond them from which it is found.
 DIMENSIONS = 128
-ROUNDS = 3
-SAMPLED_TEXTS = 1000
-SAMPLED_PASSAGES = 5
-# Tasks that decompose together.
-PARTS = 2
-# Passages of documents in which a word must occur to have a place in the latent space; the items' words all have one.
+SPARE = 16
+# Words keep company within parts of this many words. Rows of the matrix that is multiplied at once, and parts in each.
+PART = 480
+ROWS = 128
+PARTS_PER_ROW = 16
+# Documents in which a word must occur to have a place in the latent space; the items' words all have one.
 COMPANY = 5
 PASSAGE = 48
 STRIDE = PASSAGE // 2
@@ -66,23 +68,86 @@ def buckets(found: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, found), np.int64, len(found)) & (BUCKETS - 1)
 
 
-def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Weight of each word bucket, from the number of documents that use it, and the number of documents."""
+def random_signs() -> np.ndarray:
+    """A row of random signs for each bucket, the same in every task."""
+    return np.random.default_rng(1).choice(np.array([-1, 1], np.float32), (BUCKETS, DIMENSIONS + SPARE))
+
+
+def keep_company(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """For each bucket, the signs of all that share a part of a text with it, summed; ``parts`` are their distinct buckets.
+
+    This is the parts' matrix of occurrence, transposed, times itself, times
+    the signs. Where there are many parts, several make up one row of the
+    matrix, each with a random sign, so that on the whole they cancel out.
+    """
+    signs = random_signs()
+    company = np.zeros_like(signs)
+    flips = np.random.default_rng(2).choice(np.array([-1, 1], np.float32), ROWS * PARTS_PER_ROW)
+    parts = iter(parts)
+    while some := list(islice(parts, len(flips))):
+        occurs = np.zeros((min(ROWS, len(some)), BUCKETS), np.float32)
+        for i, part in enumerate(some):
+            occurs[i % ROWS, part] += flips[i]
+        company += occurs.T @ (occurs @ signs)
+    return company
+
+
+@dataclass
+class Usage:
+    """How words are used in all documents: for each bucket how many documents have it, and what company it keeps."""
+
+    total: int
+    used: np.ndarray
+    company: np.ndarray
+
+    @property
+    def weight(self) -> np.ndarray:
+        return (np.log((1 + self.total) / (1 + self.used)) + 0.01).astype(np.float32)
+
+
+def word_usage(docs: DataFrame) -> Usage:
+    """Count words and their company over every document, in one pass.
+
+    Each task returns a matrix of 19 MB, so there is one task per core.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used, n = np.zeros(BUCKETS, np.int64), 0
-        for _, values in texts.text_runs(batches):
-            for value in values:
-                used[np.unique(buckets(words(value)))] += 1
-            n += len(values)
-        some = np.flatnonzero(used)
-        yield pa.RecordBatch.from_pydict({"bucket": np.append(some, -1), "n": np.append(used[some], n)})
 
-    counted = docs.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = counted.toPandas().set_index("bucket")["n"]
-    total = int(found.get(-1, 0))
-    used = found.drop(-1, errors="ignore").reindex(range(BUCKETS), fill_value=0).to_numpy(float)
-    return (np.log((1 + total) / (1 + used)) + 0.01).astype(np.float32), total
+        def parts() -> Iterator[np.ndarray]:
+            nonlocal n
+            for _, values in texts.text_runs(batches):
+                for value in values:
+                    found = buckets(words(value))
+                    own = [np.unique(found[i : i + PART]) for i in range(0, len(found), PART)]
+                    used[own[0] if len(own) == 1 else np.unique(found)] += 1
+                    yield from own
+                n += len(values)
+
+        company = keep_company(parts())
+        for i in range(0, BUCKETS if n else 0, BLOCK):
+            sums = used[i : i + BLOCK].tobytes(), company[i : i + BLOCK].tobytes()
+            yield pa.RecordBatch.from_pydict({"block": [i], "n": [n], "used": [sums[0]], "company": [sums[1]]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                one = [row["n"], np.frombuffer(row["used"], np.int64), np.frombuffer(row["company"], np.float32).astype(float)]
+                sums[row["block"]] = [a + b for a, b in zip(sums[row["block"]], one)] if row["block"] in sums else one
+        for block, (n, used, company) in sums.items():
+            row = {"block": [block], "n": [n], "used": [used.tobytes()], "company": [company.astype(np.float32).tobytes()]}
+            yield pa.RecordBatch.from_pydict(row)
+
+    kind = "block long, n long, used binary, company binary"
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    usage = Usage(0, np.zeros(BUCKETS, np.int64), np.zeros((BUCKETS, DIMENSIONS + SPARE), np.float32))
+    for row in docs.select("text").coalesce(tasks).mapInArrow(count, kind).repartition("block").mapInArrow(add, kind).collect():
+        here = slice(row["block"], row["block"] + BLOCK)
+        usage.total = row["n"]
+        usage.used[here] = np.frombuffer(row["used"], np.int64)
+        usage.company[here] = np.frombuffer(row["company"], np.float32).reshape(BLOCK, -1)
+    return usage
 
 
 @dataclass
@@ -111,45 +176,20 @@ class Terms:
         return (weights / (np.linalg.norm(weights) or 1.0)).astype(np.float32), self.row[used]
 
 
-def sample_passages(docs: DataFrame, total: int) -> DataFrame:
-    """``(passage)``: a few evenly spaced passages from each of about ``SAMPLED_TEXTS`` documents."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, values in texts.text_runs(batches):
-            found = []
-            for w in map(words, values):
-                step = max(PASSAGE, -(-len(w) // SAMPLED_PASSAGES))
-                found += [b" ".join(w[i : i + PASSAGE]) for i in range(0, len(w), step)]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["passage"])
-
-    return docs.select("text").sample(min(1.0, SAMPLED_TEXTS / max(1, total)), seed=1).mapInArrow(cut, "passage binary")
+def latent_basis(usage: Usage, passages: list[list[bytes]], terms: Terms, dimensions: int) -> np.ndarray:
+    """Leading singular vectors of the TF-IDF matrix of all documents and these passages, a row per term.
 
-
-def latent_basis(passages: DataFrame, terms: Terms, dimensions: int) -> np.ndarray:
-    """Leading right singular vectors of the passages' TF-IDF matrix, a row per term, by randomised subspace iteration.
-
-    Each of ``PARTS`` tasks multiplies its own passages and returns one matrix
-    of the basis' size, at most 36 MB large.
+    The company that words keep is that matrix' square, seen from random
+    directions, which is enough to approximate its leading vectors (Nystroem).
     """
-
-    def times(basis: np.ndarray) -> np.ndarray:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for passage in batch.column(0).to_pylist():
-                    weights, rows = terms.vector(passage.split())
-                    total[rows] += np.outer(weights, weights @ basis[rows])
-            yield pa.RecordBatch.from_pydict({"part": [total.tobytes()]})
-
-        parts = passages.coalesce(PARTS).mapInArrow(multiply, "part binary").collect()
-        return sum((np.frombuffer(r["part"], np.float32).reshape(basis.shape) for r in parts), np.zeros_like(basis))
-
-    size = min(dimensions + 16, len(terms))
-    basis = np.random.default_rng(1).standard_normal((len(terms), size)).astype(np.float32)
-    for _ in range(ROUNDS):
-        basis = np.linalg.qr(times(basis))[0]
-    _, rotation = np.linalg.eigh(basis.T @ times(basis))
-    return np.ascontiguousarray(basis @ rotation[:, ::-1][:, :dimensions], np.float32)
+    company = usage.company + keep_company(np.unique(buckets(p)) for p in passages)
+    placed = terms.row >= 0
+    core = (random_signs().T @ company).astype(float)
+    sizes, turn = np.linalg.eigh((core + core.T) / 2)
+    kept = sizes > sizes[-1] * 1e-6
+    seen = company[placed] @ (turn[:, kept] / np.sqrt(sizes[kept])).astype(np.float32)
+    left = np.linalg.svd(seen * terms.weight[placed][:, None], full_matrices=False)[0]
+    return np.ascontiguousarray(left[:, :dimensions], np.float32)
 
 
 def common_words(a: list[bytes], b: list[bytes]) -> int:
@@ -303,13 +343,13 @@ def find_items(
     passages and then compared whole. Other columns are kept as they
     are; one already named ``matches`` is replaced.
 
-    ``dimensions`` is the size of the latent space. Items are searched in passes
+    ``dimensions`` is the size of the latent space, 128 at most. Items are searched in passes
     of about ``PASSAGES_PER_PASS``, each written before the next one starts, so
     what a worker holds does not grow with the benchmark.
     """
     texts.small_batches(docs.sparkSession)
     plain = docs.select(docs[text_col].cast("string").alias("text"))
-    weight, total = inverse_frequencies(plain)
+    usage = word_usage(plain)
     answer = benchmark[answer_col].cast("string") if answer_col else F.lit(None).cast("string")
     items = benchmark.select(
         benchmark[item_col].alias("id"), benchmark[item_text_col].cast("string").alias("text"), answer.alias("answer")
@@ -323,14 +363,13 @@ def find_items(
         others.alias("row"), docs[text_col].cast("string").alias("text"), F.array().cast(kind).alias("matches")
     )
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, matches {kind}"
-    sampled = materialize(sample_passages(plain, total), "passages")
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i)
-        rows = (materialize(rows, "searched") if i else rows).mapInArrow(_search(part, sampled, weight, dimensions), schema)
+        rows = (materialize(rows, "searched") if i else rows).mapInArrow(_search(part, usage, dimensions), schema)
     return rows.select("row.*", "matches")
 
 
-def _search(items: DataFrame, sampled: DataFrame, weight: np.ndarray, dimensions: int):
+def _search(items: DataFrame, usage: Usage, dimensions: int):
     """A function that adds these items' matches to Arrow batches of ``(row, text, matches)``."""
     known = [(r["id"], words(r["text"]), words(r["answer"])) for r in items.collect()]
     known = [row for row in known if row[1]]
@@ -341,14 +380,11 @@ def _search(items: DataFrame, sampled: DataFrame, weight: np.ndarray, dimensions
             short.setdefault(item[0], []).append(i)
     sought = [(i, p) for i, item in enumerate(wanted) if len(item) >= MIN_WORDS for p in item_passages(item)]
     owners, passages = ([i for i, _ in sought], [p for _, p in sought])
-    seen = np.zeros(BUCKETS, np.int64)
-    for row in sampled.toLocalIterator() if passages else ():
-        seen[np.unique(buckets(row["passage"].split()))] += 1
-    terms = Terms.of(passages, weight, np.flatnonzero(seen >= COMPANY))
+    weight = usage.weight
+    terms = Terms.of(passages, weight, np.flatnonzero(usage.used >= COMPANY))
     basis, vectors = np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32)
     if passages:
-        own = items.sparkSession.createDataFrame([(b" ".join(p),) for p in passages], "passage binary")
-        basis = latent_basis(sampled.unionByName(own), terms, dimensions)
+        basis = latent_basis(usage, passages, terms, dimensions)
         vectors = np.array([weights @ basis[rows] for weights, rows in map(terms.vector, passages)], np.float32)
         vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]).T
         basis = np.pad(basis * weight[terms.row >= 0][:, None], ((0, 1), (0, 0)))

@@ -165,9 +165,9 @@ def test_a_reworded_item_is_nearer_in_the_latent_space(spark):
     words = lambda topic: [w for i in range(8) for w in (f"{topic}x{i}", common[i], common[i + 9])]
     items = [" ".join(words(f"{side}{t}")) for t in range(40) for side in ("left", "right")]
     item, reworded = items[6:8]
-    weight, total = decontamination.inverse_frequencies(docs)
-    terms = decontamination.Terms.of([decontamination.words(i) for i in items], weight)
-    basis = decontamination.latent_basis(decontamination.sample_passages(docs, total), terms, 40)
+    usage = decontamination.word_usage(docs)
+    terms = decontamination.Terms.of([decontamination.words(i) for i in items], usage.weight)
+    basis = decontamination.latent_basis(usage, [], terms, 40)
 
     def cosine(space):
         x, y = (w @ space[rows] for w, rows in (terms.vector(decontamination.words(t)) for t in (item, reworded)))
@@ -179,3 +179,17 @@ def test_a_reworded_item_is_nearer_in_the_latent_space(spark):
     benchmark = spark.createDataFrame([(6, item)], "item_id long, text string")
     found = decontamination.find_items(docs_of(spark, [reworded]).unionByName(docs), benchmark, dimensions=40)
     assert [m["item_id"] for m in found.where("text = '" + reworded + "'").first()["matches"]] == [6]
+
+
+def test_every_document_tells_which_words_keep_company(spark):
+    """Only 8 of 6,000 documents hold both of two words, and they alone tell that these belong together."""
+    rng = random.Random(3)
+    common = [f"common{i}" for i in range(30)]
+    about = [" ".join(["leftmost", "rightmost", *rng.sample(common, 12)]) for _ in range(8)]
+    others = [" ".join(rng.choices(common, k=12)) for _ in range(5992)]
+    usage = decontamination.word_usage(docs_of(spark, about + others))
+    terms = decontamination.Terms.of([[b"leftmost"], [b"rightmost"]], usage.weight, np.flatnonzero(usage.used))
+    basis = decontamination.latent_basis(usage, [], terms, 31)
+    x, y = (w @ basis[rows] for w, rows in (terms.vector([word]) for word in (b"leftmost", b"rightmost")))
+    assert usage.total == 6000 and usage.used[decontamination.buckets([b"leftmost"])] == 8
+    assert x @ y > 0.9 * np.linalg.norm(x) * np.linalg.norm(y) > 0

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 EARTH_KM = 6371.0
-# Widths of cells, in earth radii: about 64 km at first, at last one that holds the whole earth.
-WIDTHS = (0.01, 0.04, 0.16, 0.64, 2.56)
+# Widths of cells, in earth radii: from about 60 m to one that holds the whole earth.
+WIDTHS = tuple(2.56 / 4**i for i in range(9, -1, -1))
+# Places in the cell of a place, on average, above which narrower cells are searched first.
+CROWD = 4
 
 
 def half_chord(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
@@ -27,6 +29,15 @@ def _cell(lat: str, lon: str, width: float) -> list[Column]:
     return [F.floor(axis / width) for axis in axes]
 
 
+def _widths(giving: DataFrame) -> tuple[float, ...]:
+    """The widths worth searching: from the widest whose cells are not crowded."""
+    places = giving.select("lat", "lon").distinct()
+    cells = F.inline(F.array(*(F.struct(F.lit(i).alias("i"), *(c.alias(a) for a, c in zip("xyz", _cell("lat", "lon", w)))) for i, w in enumerate(WIDTHS))))
+    held = places.select(cells).groupBy("i", "x", "y", "z").count()
+    crowds = held.groupBy("i").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("crowd")).collect()
+    return WIDTHS[max((r["i"] for r in crowds if r["crowd"] <= CROWD), default=0) :]
+
+
 def nearest(asking: DataFrame, giving: DataFrame, on: list[str], key: str, value: str) -> DataFrame:
     """Add ``value``, ``source`` and ``distance_km`` of the nearest row of ``giving`` that agrees in ``on``.
 
@@ -38,13 +49,15 @@ def nearest(asking: DataFrame, giving: DataFrame, on: list[str], key: str, value
     A row looks into its own cell and those around it. What it finds no
     farther away than a cell's width is the nearest of all; rows without such
     a find look again with wider cells. So only rows far from any help are
-    compared with distant places.
+    compared with distant places. The closer the places lie together, the
+    narrower the first cells, so a denser network makes no more comparisons
+    for each row.
     """
     found = (F.lit(None).cast(giving.schema[value].dataType), F.lit(None).cast(giving.schema[key].dataType), F.lit(None).cast("double"))
     nothing = dict(zip((value, "source", "distance_km"), found))
     done, open_rows = asking.where("lat is null or lon is null").withColumns(nothing), asking.where("lat is not null and lon is not null")
     axes = ("x", "y", "z")
-    for width in WIDTHS:
+    for width in _widths(giving):
         around = [
             F.explode(F.array(cell - 1, cell, cell + 1)).alias(axis) for axis, cell in zip(axes, _cell("lat", "lon", width))
         ]
@@ -52,6 +65,9 @@ def nearest(asking: DataFrame, giving: DataFrame, on: list[str], key: str, value
         looking = open_rows.select(*on, "lat", "lon").distinct()
         for part in around:
             looking = looking.select("*", part)
+        # Every place is on the globe's surface, and so is some of each cell that holds one.
+        middle = F.sqrt(sum((F.col(axis) + 0.5) * (F.col(axis) + 0.5) for axis in axes)) * width
+        looking = looking.where(F.abs(middle - 1) <= 0.87 * width)
         offered = giving.select(
             *on,
             *(cell.alias(axis) for axis, cell in zip(axes, _cell("lat", "lon", width))),

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
+from stationlake import schemas
 from stationlake.operators.keys import sequence
 from stationlake.plans import feed_queries, ingest, queries
+from stationlake.sources import feed
 from support import data_dir
 
 
@@ -166,3 +171,31 @@ def test_day_coverage_expands_no_rows(spark):
     df = queries.station_day_coverage(spark, data_dir("sf0.01"))
     p = _final_plan(spark, df)
     assert "Expand" not in p
+
+
+def _feed(spark):
+    """Two polls with one feature each, the first delivered twice."""
+    at = datetime(2024, 3, 29, 12, tzinfo=timezone.utc)
+    polls = [(name, "lecturas", at, at, 200, 1, True) for name in ("a", "b")]
+    features = [(name, 0, ["-70.5", "-33.5"], '{"CodigoNacional": 1, "momento": "x"}') for name in ("a", "a", "b")]
+    return spark.createDataFrame(polls, schemas.FEED_POLLS), spark.createDataFrame(features, schemas.FEED_FEATURES)
+
+
+def test_landing_some_polls_moves_only_their_features_and_once(spark):
+    polls, features = _feed(spark)
+    landed = feed.land_documents(polls.where("poll_name = 'a'"), features)
+    (document,) = landed.collect()
+    assert [f["feature_pos"] for f in document["features"]] == [0]
+    plan = landed._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and plan.count("Aggregate") == 1
+
+
+def test_only_rejected_features_keep_their_raw_text(spark):
+    polls, features = _feed(spark)
+    good = features.where("poll_name = 'b'").withColumn("properties", F.lit('{"CodigoNacional": 1, "momento": "2024-03-29T12:00:00Z"}'))
+    stored = [spark.createDataFrame([], schemas.STORE[n]) for n in ("fecha", "momentos")]
+    station = spark.range(1).select(*(F.lit(1 if f.name in ("id_estacion", "codigo_nacional") else None).cast(f.dataType).alias(f.name) for f in schemas.STORE["estacion"].fields))
+    tops = {"vientos": 0, "humedad": 0, "temperatura": 0}
+    plan = ingest.plan_ingest(polls, features.where("poll_name = 'a'").unionByName(good), *stored, station, tops)
+    found = {r["poll_name"]: (r["reason"], r["properties"]) for r in plan.validated.collect()}
+    assert found == {"a": ("bad_momento", '{"CodigoNacional": 1, "momento": "x"}'), "b": (None, None)}

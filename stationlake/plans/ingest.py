@@ -36,7 +36,7 @@ from ..sources import feed, store
 class IngestPlan:
     poll_days: DataFrame  # poll_name, day, id_fecha, created
     new_days: DataFrame  # fecha rows to append
-    validated: DataFrame  # every distinct reading feature with its reason
+    validated: DataFrame  # every distinct reading feature with its reason, and its raw text if rejected
     numbered: DataFrame  # accepted features with fk_fecha and arrival rank seq
     slot_map: DataFrame  # fk_fecha, momento, fk_momento
     new_slots: DataFrame  # momentos rows to append
@@ -83,10 +83,11 @@ def plan_ingest(
     feats = feed.reading_features(polls, features)
     parsed = readings.parse_readings(feats, keep_zero=keep_zero, local_tz=local_tz)
     validated = readings.drop_helpers(readings.validate(readings.lookup_stations(parsed, estacion)))
-    validated = _materialize(validated, materialize, "features")
+    # Only a rejected feature needs its raw text from here on.
+    raw = F.when(F.col("reason").isNotNull(), F.col("properties"))
+    validated = _materialize(validated.withColumn("properties", raw).drop("coordinates"), materialize, "features")
 
-    # The raw text stays behind; only typed columns are numbered and stored.
-    accepted = validated.where(F.col("reason").isNull()).drop("properties", "coordinates").join(
+    accepted = validated.where(F.col("reason").isNull()).drop("properties").join(
         poll_days.select("poll_name", F.col("id_fecha").alias("fk_fecha")), "poll_name", "inner"
     )
     numbered = keys.sequence(

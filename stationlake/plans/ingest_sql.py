@@ -226,7 +226,9 @@ temperatura_all AS (
 def _feed_current_conditions(arrival: str) -> str:
     from .queries_sql import current_conditions_sql
 
-    return _with_feed_families(arrival) + current_conditions_sql("vientos_all", "humedad_all", "temperatura_all")
+    conditions = current_conditions_sql("vientos_all", "humedad_all", "temperatura_all")
+    # Both parts have named tables of their own; they form one list.
+    return _with_feed_families(arrival) + "," + conditions.strip().removeprefix("WITH")
 
 
 # Current conditions over the stored families plus the rows an ingest of the whole feed adds.

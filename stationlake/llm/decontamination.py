@@ -70,7 +70,10 @@ def buckets(found: list[bytes]) -> np.ndarray:
 
 def random_signs() -> np.ndarray:
     """A row of random signs for each bucket, the same in every task."""
-    return np.random.default_rng(1).choice(np.array([-1, 1], np.float32), (BUCKETS, DIMENSIONS + SPARE))
+    rng, signs = np.random.default_rng(1), np.empty((BUCKETS, DIMENSIONS + SPARE), np.float32)
+    for i in range(0, BUCKETS, BLOCK):
+        signs[i : i + BLOCK] = rng.choice(np.array([-1, 1], np.float32), signs[i : i + BLOCK].shape)
+    return signs
 
 
 def keep_company(parts: Iterable[np.ndarray]) -> np.ndarray:
@@ -79,16 +82,21 @@ def keep_company(parts: Iterable[np.ndarray]) -> np.ndarray:
     This is the parts' matrix of occurrence, transposed, times itself, times
     the signs. Where there are many parts, several make up one row of the
     matrix, each with a random sign, so that on the whole they cancel out.
+    Products are added block by block, so beside signs and sums there is only
+    the matrix itself, of 17 MB.
     """
     signs = random_signs()
     company = np.zeros_like(signs)
     flips = np.random.default_rng(2).choice(np.array([-1, 1], np.float32), ROWS * PARTS_PER_ROW)
-    parts = iter(parts)
+    parts, matrix = iter(parts), np.empty((ROWS, BUCKETS), np.float32)
     while some := list(islice(parts, len(flips))):
-        occurs = np.zeros((min(ROWS, len(some)), BUCKETS), np.float32)
+        occurs = matrix[: len(some)]
+        occurs.fill(0)
         for i, part in enumerate(some):
             occurs[i % ROWS, part] += flips[i]
-        company += occurs.T @ (occurs @ signs)
+        seen = occurs @ signs
+        for i in range(0, BUCKETS, BLOCK):
+            company[i : i + BLOCK] += occurs[:, i : i + BLOCK].T @ seen
     return company
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -193,3 +194,14 @@ def test_every_document_tells_which_words_keep_company(spark):
     x, y = (w @ basis[rows] for w, rows in (terms.vector([word]) for word in (b"leftmost", b"rightmost")))
     assert usage.total == 6000 and usage.used[decontamination.buckets([b"leftmost"])] == 8
     assert x @ y > 0.9 * np.linalg.norm(x) * np.linalg.norm(y) > 0
+
+
+def test_counting_company_takes_little_memory():
+    """Beside the signs and the sums, of 19 MB each, there is one matrix of 17 MB, however many parts there are."""
+    rng = np.random.default_rng(8)
+    parts = (np.unique(rng.integers(0, decontamination.BUCKETS, 20)) for _ in range(5000))
+    tracemalloc.start()
+    decontamination.keep_company(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20

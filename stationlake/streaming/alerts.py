@@ -49,7 +49,8 @@ def _stored(spark: SparkSession, alerts_root: str) -> DataFrame:
 
 def first_alarms(docs: DataFrame, estacion: DataFrame, limits: Limits, min_level: int) -> DataFrame:
     """Of the readings in these poll documents that reach ``min_level``: the first to land for each station and time."""
-    features = feed.reading_features(*feed.documents_to_tables(docs))
+    # Copies of a feature are equally early, so the features' text need not be shuffled to find them.
+    features = feed.reading_features(*feed.documents_to_tables(docs), dedupe=False)
     checked = readings.drop_helpers(readings.validate(readings.lookup_stations(readings.parse_readings(features), estacion)))
     checked = checked.select(
         F.col("fk_estacion").alias("id_estacion"), "observed_at", "reason", "landed_at", *ALERTS.names[3:], limits.level().alias("level")

@@ -253,10 +253,12 @@ def slot_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def validated_features(spark: SparkSession, root: str, keep_zero: bool = False, local_tz: str = "UTC") -> DataFrame:
-    """Every distinct reading feature, typed, with its station and reject reason."""
+def validated_features(
+    spark: SparkSession, root: str, keep_zero: bool = False, local_tz: str = "UTC", dedupe: bool = True
+) -> DataFrame:
+    """Every distinct reading feature, typed, with its station and reject reason; without ``dedupe`` also its copies."""
     prepare(spark)
-    feats = feed.reading_features(feed.read_polls(spark, root), feed.read_features(spark, root))
+    feats = feed.reading_features(feed.read_polls(spark, root), feed.read_features(spark, root), dedupe)
     parsed = readings.parse_readings(feats, keep_zero=keep_zero, local_tz=local_tz)
     estacion = store.read_table(spark, root, "estacion")
     return readings.drop_helpers(readings.validate(readings.lookup_stations(parsed, estacion)))

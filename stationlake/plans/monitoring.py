@@ -40,7 +40,8 @@ def station_silence(spark: SparkSession, root: str, hours: int = HOURS) -> DataF
     start, end = fed_period(feed.read_polls(spark, root))
     allowed = hours * 3_600_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    fed = ingest.validated_features(spark, root).where("reason is null")
+    # A copy of a feature changes no first or last reading, so the features' text need not be shuffled to find copies.
+    fed = ingest.validated_features(spark, root, dedupe=False).where("reason is null")
     stored = history.timed_readings(spark, root).where("id_estacion is not null and slot_time is not null")
     seen = fed.select(F.col("fk_estacion").alias("id_estacion"), F.unix_micros("observed_at").alias("at")).unionByName(
         stored.select("id_estacion", F.timestamp_diff("MICROSECOND", epoch, "slot_time").alias("at"))

@@ -34,6 +34,7 @@ def sequence(
     partition_cols=(),
     block_rows: int = BLOCK_ROWS,
     coarse: F.Column | None = None,
+    rank_col: str | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, 3, ... (plus ``start``) in order of ``order_cols`` then ``pos_col``.
 
@@ -52,6 +53,9 @@ def sequence(
     offsets are summed in two levels: totals per coarse key in one small
     window, then blocks within each coarse key in windows partitioned by it,
     so no single task sees the whole block table.
+
+    ``rank_col`` names a column that already numbers each block's rows, see
+    :func:`first_copies`; it is replaced by the result, and no row is moved.
     """
     order_cols = list(order_cols)
     partition_cols = list(partition_cols)
@@ -78,10 +82,25 @@ def sequence(
     else:
         offsets = offsets.drop("_n")
     offsets = offsets.select(*keys, "_off")
-    joined = b.join(offsets, _null_safe_on(b, offsets, keys), "inner").select(b["*"], offsets["_off"])
-    rank = Window.partitionBy(*keys).orderBy(F.col(pos_col))
-    out = joined.withColumn(out_col, (F.col("_off") + F.row_number().over(rank) + F.lit(start)).cast("long"))
-    return out.drop(blk, "_off", *lead)
+    # As one value the keys are never NULL, so join and window can share one shuffle of the rows.
+    joined = b.withColumn("_key", F.struct(*keys)).join(offsets.select(F.struct(*keys).alias("_key"), "_off"), "_key")
+    rank = F.col(rank_col) if rank_col else F.row_number().over(Window.partitionBy("_key").orderBy(pos_col))
+    out = joined.withColumn(out_col, (F.col("_off") + rank + F.lit(start)).cast("long"))
+    return out.drop(blk, "_off", "_key", *lead, *([rank_col] if rank_col else []))
+
+
+def first_copies(df: DataFrame, group_col: str, pos_col: str, counted: Column, rank_col: str) -> DataFrame:
+    """One row for each ``pos_col`` of a group, those that are ``counted`` numbered 1, 2, 3, ... in each block.
+
+    Rows with the same position are copies. Blocks are those of
+    :func:`sequence`. Rows are moved once, and none are compared whole.
+    """
+    block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
+    rows = df.withColumn("_blk", F.floor(F.col(pos_col) / F.lit(BLOCK_ROWS)))
+    rows = rows.withColumn("_copy", F.coalesce(F.lag(pos_col).over(block) == F.col(pos_col), F.lit(False)))
+    new = F.when(counted & ~F.col("_copy"), 1).otherwise(0)
+    upto = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(rank_col, F.sum(new).over(upto)).where(~F.col("_copy")).drop("_blk", "_copy")
 
 
 def places(df: DataFrame, order: list[Column], out_col: str = "pos") -> DataFrame:

@@ -80,12 +80,14 @@ def plan_ingest(
         reading_polls, fecha, max_fecha, order_col=None if arrival == "fetched_at" else arrival
     )
 
-    feats = feed.reading_features(polls, features)
+    feats = feed.reading_features(polls, features, dedupe=False).drop("coordinates")
     parsed = readings.parse_readings(feats, keep_zero=keep_zero, local_tz=local_tz)
     validated = readings.drop_helpers(readings.validate(readings.lookup_stations(parsed, estacion)))
     # Only a rejected feature needs its raw text from here on.
     raw = F.when(F.col("reason").isNotNull(), F.col("properties"))
-    validated = _materialize(validated.withColumn("properties", raw).drop("coordinates"), materialize, "features")
+    validated = validated.withColumn("properties", raw)
+    validated = keys.first_copies(validated, "poll_name", "feature_pos", F.col("reason").isNull(), "nth")
+    validated = _materialize(validated, materialize, "features")
 
     accepted = validated.where(F.col("reason").isNull()).drop("properties").join(
         poll_days.select("poll_name", F.col("id_fecha").alias("fk_fecha")), "poll_name", "inner"
@@ -95,6 +97,7 @@ def plan_ingest(
         order_cols=[arrival, "poll_name"],
         pos_col="feature_pos",
         coarse=utc_date(F.col(arrival)),
+        rank_col="nth",
     )
     numbered = _materialize(numbered, materialize, "accepted")
 

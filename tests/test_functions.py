@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import coords as C
 from stationlake.functions import json as J
 from stationlake.functions import time as TM
+from stationlake.session import prepare
 
 
 def _one(spark, text: str, expr):
@@ -129,3 +130,18 @@ def test_coordinates(spark):
     )
     rows = [tuple(r) for r in df.select(C.longitude(F.col("c")), C.latitude(F.col("c"))).collect()]
     assert rows == [(-72.5, None), (None, None), (None, None), (None, -36.75), (None, 1.0), (-72.5, -36.75)]
+
+
+def test_values_read_at_once_follow_the_same_rules(spark):
+    # Values made up for the test: each way a property may be written, in turn under every key.
+    written = ["0", "-0.0", "1e-400", "7.30", "2.25e2", "1e40", "225", '""', '"0"', '"+5"', '"x"', "null", "true", "[1]", "01", "NaN", '"\\ud800"']
+    texts = [f'{{"a":{v}}}' for v in written] + ['{"a":1,"a":2}', '{"a":1}]', '{"a":1', "[1]", "", None, ' {"b":1} ', '{"A":1}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, p string")
+    prepare(spark)
+    for keep_zero in (False, True):
+        one = J.with_properties(df, ["a"], "p")
+        x, t, s = J.cols_of("a")
+        expected = one.select("i", F.col("_v").isNotNull(), J.measurement(x, t, s, keep_zero), F.coalesce(J.cast_failed(x, t, s), F.lit(False)), J.direction(x, t, s, keep_zero))
+        many = J.with_values(df, ["a"], ["a"], keep_zero, "p")
+        found = many.select("i", "_ok", F.col("_n_a").try_cast("float"), "_failed", J.direction(*J.values_of("a"), keep_zero))
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, expected.collect())))

@@ -41,6 +41,8 @@ PASSAGE = 48
 STRIDE = PASSAGE // 2
 # Half passages of one text that are searched at once, at most 35 MB for each step.
 HALVES_AT_ONCE = 256
+# Words of a long item that are looked for at once.
+WORDS_AT_ONCE = 1 << 12
 MIN_COSINE = 0.3
 MIN_COMMON = 0.6
 # Shorter items are sought word for word.
@@ -77,7 +79,7 @@ def random_signs() -> np.ndarray:
 
 
 def keep_company(parts: Iterable[np.ndarray]) -> np.ndarray:
-    """For each bucket, the signs of all that share a part of a text with it, summed; ``parts`` are their distinct buckets.
+    """For each bucket, the signs of all that share a part of a text with it, summed; ``parts`` are their buckets.
 
     This is the parts' matrix of occurrence, transposed, times itself, times
     the signs. Where there are many parts, several make up one row of the
@@ -93,6 +95,7 @@ def keep_company(parts: Iterable[np.ndarray]) -> np.ndarray:
         occurs = matrix[: len(some)]
         occurs.fill(0)
         for i, part in enumerate(some):
+            # A bucket that repeats is added once.
             occurs[i % ROWS, part] += flips[i]
         seen = occurs @ signs
         for i in range(0, BUCKETS, BLOCK):
@@ -127,9 +130,9 @@ def word_usage(docs: DataFrame) -> Usage:
             for _, values in texts.text_runs(batches):
                 for value in values:
                     found = buckets(words(value))
-                    own = [np.unique(found[i : i + PART]) for i in range(0, len(found), PART)]
-                    used[own[0] if len(own) == 1 else np.unique(found)] += 1
-                    yield from own
+                    # Once for each text, however often a bucket repeats.
+                    used[found] += 1
+                    yield from (found[i : i + PART] for i in range(0, len(found), PART))
                 n += len(values)
 
         company = keep_company(parts())
@@ -190,7 +193,7 @@ def latent_basis(usage: Usage, passages: list[list[bytes]], terms: Terms, dimens
     The company that words keep is that matrix' square, seen from random
     directions, which is enough to approximate its leading vectors (Nystroem).
     """
-    company = usage.company + keep_company(np.unique(buckets(p)) for p in passages)
+    company = usage.company + keep_company(map(buckets, passages))
     placed = terms.row >= 0
     core = (random_signs().T @ company).astype(float)
     sizes, turn = np.linalg.eigh((core + core.T) / 2)
@@ -213,6 +216,16 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - free.bit_count()
 
 
+def in_windows(marks: np.ndarray, width: int) -> np.ndarray:
+    """For each row, whether any of ``width`` neighbouring columns is marked, wherever these start."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        marks = marks[:, :-step] | marks[:, step:]
+        size += step
+    return marks
+
+
 @dataclass
 class Search:
     """What a worker needs to find a set of items: their words and answers, and their passages in the latent space.
@@ -236,6 +249,10 @@ class Search:
         self.starts = np.cumsum(sizes) - sizes
         self.least = MIN_COMMON * sizes
         self.numbers = np.array(self.owners, np.int64)
+        # The items' buckets, numbered from 0; all others share the last number.
+        kinds = np.unique(self.wanted)
+        self.kinds, self.kind = len(kinds), np.full(BUCKETS, len(kinds), np.int64)
+        self.kind[kinds] = np.arange(len(kinds))
 
     def candidates(self, found: list[bytes]) -> Iterator[tuple[int, int, float]]:
         """``(first word, item, cosine)`` of passages near an item."""
@@ -246,51 +263,50 @@ class Search:
         there = np.zeros(BUCKETS, bool)
         there[used] = True
         possible = np.add.reduceat(there[self.wanted], self.starts) >= self.least
-        if not possible[self.numbers].any():
+        close = np.flatnonzero(possible[self.numbers])
+        if not len(close):
             return
+        some, column = np.unique(self.numbers[close], return_inverse=True)
         halves = -(-len(found) // STRIDE)
-        close = np.flatnonzero(possible[self.numbers])
         # Words without a place in the latent space have the last row, zeros.
-        rows = np.full((halves + 1) * STRIDE, -1, np.int32)
-        rows[: len(found)] = self.terms.row[used]
+        rows = np.full((halves + 1, STRIDE), -1, np.int32)
+        rows.reshape(-1)[: len(found)] = self.terms.row[used]
         for first in range(0, halves, HALVES_AT_ONCE):
-            last = min(halves, first + HALVES_AT_ONCE)
+            held = self.hold_enough(used, first, min(halves, first + HALVES_AT_ONCE), some)
+            places = np.flatnonzero(held.any(axis=1))
+            if not len(places):
+                continue
             # Sums over half passages; two neighbours make a passage.
-            placed = self.basis[rows[first * STRIDE : (last + 1) * STRIDE]]
-            sums = placed.reshape(-1, STRIDE, placed.shape[1]).sum(axis=1)
-            latent = sums[:-1] + sums[1:]
+            half = places + first
+            latent = self.basis[rows[half]].sum(axis=1) + self.basis[rows[half + 1]].sum(axis=1)
             near = latent @ self.vectors[:, close] / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
-            half, passage = np.nonzero(near >= MIN_COSINE)
-            cosines, half, items = near[half, passage], half + first, self.numbers[close[passage]]
-            held = self.hold_enough(used, half, items)
-            for pair in zip((half[held] * STRIDE).tolist(), items[held].tolist(), cosines[held].tolist()):
+            at, passage = np.nonzero((near >= MIN_COSINE) & held[places][:, column])
+            cosines, items = near[at, passage], self.numbers[close[passage]]
+            for pair in zip((half[at] * STRIDE).tolist(), items.tolist(), cosines.tolist()):
                 yield pair[0], pair[1], min(1.0, pair[2])
 
-    def hold_enough(self, used: np.ndarray, half: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Which pairs of a half passage and an item have enough of the item's words, in any order, around that place."""
-        held = np.zeros(len(half), bool)
-        if not len(half):
-            return held
-        some, which = np.unique(items, return_inverse=True)
-        reach = -(-self.sizes // STRIDE)
-        start = max(0, int(half[0]) - int(reach[some].max()))
-        around = used[start * STRIDE : (int(half[-1]) + 2 + int(reach[some].max())) * STRIDE]
-        parts = [self.wanted[self.starts[i] : self.starts[i] + self.sizes[i]] for i in some]
-        kinds, column = np.unique(np.concatenate(parts), return_inverse=True)
-        number = np.full(BUCKETS, -1, np.int32)
-        number[kinds] = np.arange(len(kinds))
-        # Row h counts in how many half passages before h a word occurs, so a difference tells whether it does in between.
-        seen = np.zeros((-(-len(around) // STRIDE) + 1, len(kinds)), np.int32)
-        at = np.flatnonzero(number[around] >= 0)
-        seen[at // STRIDE + 1, number[around[at]]] = 1
-        np.cumsum(seen, axis=0, out=seen)
-        bounds = np.cumsum([0, *map(len, parts)])
-        order = np.argsort(which, kind="stable")
-        for i, pairs in enumerate(np.split(order, np.flatnonzero(np.diff(which[order])) + 1)):
-            words_of, place = column[bounds[i] : bounds[i + 1]], half[pairs] - start
-            before = seen[np.maximum(place - reach[some[i]], 0)[:, None], words_of]
-            after = seen[np.minimum(place + 2 + reach[some[i]], len(seen) - 1)[:, None], words_of]
-            held[pairs] = (after > before).sum(axis=1) >= self.least[some[i]]
+    def hold_enough(self, used: np.ndarray, first: int, last: int, items: np.ndarray) -> np.ndarray:
+        """Around which half passages, from ``first`` up to ``last``, there are enough of an item's words, in any order.
+
+        The result has a row per half passage and a column per item.
+        """
+        # Half passages that count on either side; beyond the text there is nothing.
+        reach = np.minimum(-(-self.sizes[items] // STRIDE), -(-len(used) // STRIDE)).tolist()
+        most = max(reach)
+        start = max(0, first - most)
+        around = self.kind[used[start * STRIDE : (last + 1 + most) * STRIDE]]
+        # Which words occur in which half passage, from the first one in reach.
+        seen = np.zeros((self.kinds + 1, last - first + 1 + 2 * most), bool)
+        seen[around, np.arange(len(around)) // STRIDE + start - first + most] = True
+        held = np.empty((last - first, len(items)), bool)
+        for i, item in enumerate(items.tolist()):
+            words_of = self.kind[self.wanted[self.starts[item] : self.starts[item] + self.sizes[item]]]
+            columns = seen[:, most - reach[i] : last - first + 1 + most + reach[i]]
+            n = sum(
+                in_windows(columns[words_of[j : j + WORDS_AT_ONCE]], 2 + 2 * reach[i]).sum(axis=0)
+                for j in range(0, len(words_of), WORDS_AT_ONCE)
+            )
+            held[:, i] = n >= self.least[item]
         return held
 
     def verbatim(self, found: list[bytes]) -> Iterator[int]:

@@ -205,3 +205,24 @@ def test_counting_company_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 64 << 20
+
+
+def test_only_places_with_enough_words_of_an_item_are_projected():
+    """All of an item's words lie apart in one text, which is told without the latent space, and together in the other."""
+    rng = random.Random(7)
+    fresh = lambda n: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)).encode() for _ in range(n)]
+    items = [fresh(30), fresh(70)]
+    terms = decontamination.Terms.of(items, np.ones(decontamination.BUCKETS, np.float32))
+    search = decontamination.Search([0, 1], items, [[], []], {}, [0, 1], np.zeros((0, 0)), terms, basis=None)
+    apart = [w for word in items[0] + items[1] for w in [word, *fresh(20)]]
+    assert list(search.candidates(apart)) == []
+
+    text = fresh(300) + items[1] + fresh(500) + items[0][::-1] + fresh(10)
+    used, stride = decontamination.buckets(text), decontamination.STRIDE
+    halves = -(-len(text) // stride)
+    for first, last in ((0, halves), (5, 9), (halves - 3, halves)):
+        held = search.hold_enough(used, first, last, np.array([0, 1]))
+        for i, item in enumerate(items):
+            reach = -(-len(item) // stride)
+            around = [set(text[max(0, h - reach) * stride : (h + 2 + reach) * stride]) for h in range(first, last)]
+            assert held[:, i].tolist() == [sum(w in a for w in item) >= 0.6 * len(item) for a in around]

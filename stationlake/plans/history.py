@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,13 @@ def timed_readings(spark: SparkSession, root: str) -> DataFrame:
     """All families' readings in one frame: ``family, id, id_estacion, slot_time`` and a struct of values for each."""
     prepare(spark)
     t = store.read_store(spark, root)
-    days = t["fecha"].select(F.col("id_fecha").alias("fk_fecha"), F.date_format("momento", "yyyy-MM-dd").alias("day"))
-    # 24:00:00 is the day's own midnight.
-    time = F.regexp_replace("momento", "^24:", "00:").alias("time")
-    slots = t["momentos"].select(F.col("id_momento").alias("fk_momento"), time)
+    days = t["fecha"].select(F.col("id_fecha").alias("fk_fecha"), F.to_date("momento").cast("timestamp_ntz").alias("day"))
+    # Times are read once per slot, as time since midnight. 24:00:00 is the day's own midnight.
+    time = F.concat(F.lit("1970-01-01 "), F.regexp_replace("momento", "^24:", "00:"))
+    time = F.try_to_timestamp(time, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    slots = t["momentos"].select(
+        F.col("id_momento").alias("fk_momento"), (time - F.lit("1970-01-01").cast("timestamp_ntz")).alias("time")
+    )
     # A station loaded several times goes under its lowest id.
     coded = t["estacion"].where("codigo_nacional is not null")
     lowest = coded.groupBy("codigo_nacional").agg(F.min("id_estacion").alias("lowest"))
@@ -39,7 +44,6 @@ def timed_readings(spark: SparkSession, root: str) -> DataFrame:
         ]
         part = t[name].select(F.lit(name).alias("family"), *KEYS, *values)
         readings = part if readings is None else readings.unionByName(part)
-    instant = F.try_to_timestamp(F.concat_ws(" ", "day", "time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
     return (
         readings.join(days, "fk_fecha", "left")
         .join(slots, "fk_momento", "left")
@@ -48,7 +52,7 @@ def timed_readings(spark: SparkSession, root: str) -> DataFrame:
             "family",
             "id",
             F.coalesce("lowest", "fk_estacion").alias("id_estacion"),
-            F.when(F.col("day").isNotNull() & F.col("time").isNotNull(), instant).alias("slot_time"),
+            (F.col("day") + F.col("time")).alias("slot_time"),
             *(f"{name}_values" for name in store.FACT_TABLES),
         )
     )
@@ -72,6 +76,20 @@ def newest_readings(spark: SparkSession, root: str) -> DataFrame:
     return placed.groupBy("id_estacion", "slot_time").agg(*newest)
 
 
+def newest_numbers(spark: SparkSession, root: str, columns: Iterable[str]) -> DataFrame:
+    """The rows of :func:`reading_history` with some numeric measurements only.
+
+    Numbers alone are aggregated by hashing, where structs and texts have to
+    be sorted.
+    """
+    family = {c: name for name, values in VALUES.items() for c in values}
+    newest = [
+        F.max_by(F.col(f"{family[c]}_values")[c], F.when(F.col("family") == family[c], F.col("id"))).alias(c) for c in columns
+    ]
+    placed = timed_readings(spark, root).where("id_estacion is not null and slot_time is not null")
+    return placed.groupBy("id_estacion", "slot_time").agg(*newest)
+
+
 def reading_history(spark: SparkSession, root: str) -> DataFrame:
     """All 13 measurements per station and slot time; of repeated readings the one with the highest id counts.
 

@@ -27,6 +27,8 @@ JUDGED = {"temperatura": "temperatura_share", "humedad": "humedad_share", "inten
 # Size of a quantile sketch, whose ranks are off by about 0.3%, and the number of steps in which shares are told.
 SKETCH = 1000
 STEPS = 200
+# Steps that are skipped at once when a value's place among them is sought; a divisor of their number.
+STRIDE = 20
 
 
 def _micros(at: str) -> Column:
@@ -107,10 +109,15 @@ def judge(readings: DataFrame, summaries: DataFrame) -> DataFrame:
         "n_history",
         *(F.when(F.col(f"n_{m}") > 0, F.kll_sketch_get_quantile_float(m, ranks)).alias(f"{m}_steps") for m in JUDGED),
     )
+    # The last of every few steps; steps ascend, so these tell which few a value lies among.
+    marks = [F.filter(f"{m}_steps", lambda _, i: i % STRIDE == STRIDE - 1).alias(f"{m}_marks") for m in JUDGED]
+    merged = merged.select("*", *marks)
     rows = readings.withColumn("season", season(utc_date(F.col("observed_at"))))
 
     def share(measure: str) -> Column:
-        below = F.size(F.filter(f"{measure}_steps", lambda step: step < F.col(measure))) / STEPS
+        lower = lambda steps: F.size(F.filter(steps, lambda step: step < F.col(measure)))
+        skipped = lower(F.col(f"{measure}_marks")) * STRIDE
+        below = (skipped + lower(F.slice(f"{measure}_steps", skipped + 1, STRIDE))) / STEPS
         return F.when(F.col(f"{measure}_steps").isNotNull() & F.col(measure).isNotNull(), below)
 
     shares = [share(m).alias(name) for m, name in JUDGED.items()]
@@ -123,6 +130,6 @@ def unusual_readings(spark: SparkSession, root: str) -> DataFrame:
     """What share of its station's stored readings of the season each newly fed reading exceeds, per measure."""
     prepare(spark)
     summaries = f"{checkpoint_dir(spark).rstrip('/')}/stationlake-summaries-{uuid.uuid4().hex}"
-    add_history(history.measurements(history.newest_readings(spark, root)), summaries)
+    add_history(history.newest_numbers(spark, root, JUDGED), summaries)
     fed = ingest.ingest_readings(spark, root).withColumnRenamed("fk_estacion", "id_estacion")
     return judge(fed.select("id", "id_estacion", "observed_at", *JUDGED), spark.read.parquet(summaries))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from stationlake.plans import history, lookback
-from support import data_dir
+from stationlake.sources import store
 
 
-def test_numbers_of_the_history_are_not_sorted(spark):
-    newest = history.newest_numbers(spark, data_dir("sf0.01"), lookback.JUDGED)
+def test_numbers_of_the_history_are_not_sorted(spark, tmp_path):
+    root = str(tmp_path / "store")
+    store.create_store(spark, root)
+    newest = history.newest_numbers(spark, root, lookback.JUDGED)
     plan = newest._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
